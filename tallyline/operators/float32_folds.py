@@ -46,7 +46,8 @@ def running_truncated_total(start: int, m: np.ndarray) -> int:
     """
     t = int(start)
     i, n, window = 0, len(m), 4096
-    floors = np.floor(m.astype(np.float64))
+    wide = np.nan_to_num(m.astype(np.float64), nan=0.0, posinf=2.0**31, neginf=-(2.0**31))
+    floors = np.floor(wide)
     while i < n:
         seg = m[i:i + window]
         steps = floors[i:i + window].astype(np.int64)
