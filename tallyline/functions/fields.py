@@ -18,7 +18,15 @@ TAB = "\t"
 # A number: optional sign, digits with at most one decimal point and at least
 # one digit, optional exponent (e or E, optional sign, digits); or NaN or
 # Infinity, optionally signed.
-MEASURE_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+NUMBER = r"[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)"
+
+# Field 2 alone, spaces already removed (\z is the very end; $ would also
+# accept a trailing line break).
+MEASURE_PATTERN = rf"^{NUMBER}\z"
+
+# A whole well-formed line: field 1, a tab, field 2 as spaces around a number,
+# then a tab or the end.  Anchored, so the match never scans later fields.
+WELL_FORMED_LINE_PATTERN = rf"^[^\t]*+\t *+{NUMBER} *+(?:\t|\z)"
 
 NO_TAB = "no_tab"
 EMPTY_MEASURE = "empty_measure"
@@ -58,9 +66,9 @@ def well_formed_guard(line: Column | str) -> Column:
     only counts rows (a projected column that nobody reads is pruned).
     """
     line = _col(line)
-    problem = line_problem(line)
-    return F.when(problem.isNull(), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("malformed lateness line ("), problem, F.lit("): "), line))
+    fine = line.isNull() | line.rlike(WELL_FORMED_LINE_PATTERN)
+    return F.when(fine, F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("malformed lateness line ("), line_problem(line), F.lit("): "), line))
     )
 
 

@@ -1,4 +1,4 @@
-"""Order-dependent float32 folds, reproducing single-precision programs exactly.
+"""Order-dependent float32 folds, reproducing single-precision arithmetic exactly.
 
 Two folds are defined by their order and cannot be re-associated:
 
@@ -111,7 +111,7 @@ def _sorted_by_group(df: DataFrame, group: str, order: Sequence[str]) -> DataFra
     return df.repartition(group).sortWithinPartitions(group, *order)
 
 
-def legacy_truncated_totals(df: DataFrame, group: str, value: str, order: Sequence[str]) -> DataFrame:
+def float32_running_totals(df: DataFrame, group: str, value: str, order: Sequence[str]) -> DataFrame:
     """``[group, total INT]``: the running truncated float32 total of ``value`` per group.
 
     ``value`` must be FLOAT (the measure rounded once to float32); rows are

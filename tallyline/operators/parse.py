@@ -37,3 +37,8 @@ def lines_with_school_day(lines: DataFrame, file: str = "file") -> DataFrame:
     name = F.substring_index(F.col(file), "/", -1)
     digits = F.regexp_extract(name, r"^([0-9]{8})", 1)
     return lines.withColumn("school_day", F.to_date(digits, "yyyyMMdd"))
+
+
+def lines_with_class(lines: DataFrame, file: str = "file") -> DataFrame:
+    """Add ``class``: the first folder of the file path ``c<class>/<yyyymmdd>.tsv`` (``c<class>``)."""
+    return lines.withColumn("class", F.substring_index(F.col(file), "/", 1))

@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.fields import line_problem, well_formed_guard, measure_value
+from tallyline.functions.fields import WELL_FORMED_LINE_PATTERN, line_problem, measure_value, well_formed_guard
 from tallyline.functions.float_text import float32_text_col
 from tallyline.operators.aggregates import truncated_total
-from tallyline.operators.float32_folds import float32_sums, legacy_truncated_totals
-from tallyline.operators.parse import lines_with_school_day, parse_tsv_measures
+from tallyline.operators.float32_folds import float32_sums, float32_running_totals
+from tallyline.operators.parse import lines_with_class, lines_with_school_day, parse_tsv_measures
 from tallyline.operators.report import REPORT_ORDER, TOTAL_KEY, lateness_report
 from tallyline.plans import read_table
 from tallyline.shared import materialize
@@ -29,8 +29,9 @@ from tallyline.sources.text import (
     write_ordered_lines,
 )
 
-# Reference SQL over the table late_lines: the report as computed from the
-# lines themselves (field 1 verbatim, field 2 as a number without spaces).
+# Equivalent SQL (DuckDB dialect) over the tables late_lines and late_uploads;
+# the tests compare the jobs with it (field 1 verbatim, field 2 as a number
+# without spaces).
 LATENESS_REPORT_SQL = """
 WITH v AS (
   SELECT split_part(line, chr(9), 1) AS key,
@@ -65,6 +66,17 @@ UNION ALL
 SELECT school_day, 'total', avg(mean), true FROM m GROUP BY school_day
 """
 
+REPORT_BY_CLASS_SQL = """
+WITH v AS (
+  SELECT split_part(file, '/', 1) AS class, split_part(line, chr(9), 1) AS key,
+         CAST(trim(split_part(line, chr(9), 2), ' ') AS DOUBLE) AS value
+  FROM late_lines
+), m AS (SELECT class, key, avg(value) AS mean FROM v GROUP BY class, key)
+SELECT class, key, mean, false AS is_total FROM m
+UNION ALL
+SELECT class, 'total', avg(mean), true FROM m GROUP BY class
+"""
+
 FLOORED_TOTAL_PER_FILE_SQL = """
 SELECT file, CAST(sum(floor(CAST(trim(split_part(line, chr(9), 2), ' ') AS DOUBLE))) AS BIGINT) AS total
 FROM late_lines GROUP BY file
@@ -160,25 +172,35 @@ def report_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness_report(lines, by=["school_day"])
 
 
+def report_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``class, key, mean, is_total``: the report over all daily files of each class.
+
+    The total row of a class is its whole-class average: the mean of its
+    students' means, each student weighted once.
+    """
+    lines = lines_with_class(_lines(spark, tables_dir).select("file", "line"))
+    return lateness_report(lines, by=["class"])
+
+
 def floored_total_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file, total``: per file, the sum of floor(measure) over its lines.
 
-    The parallel form of the one-file total program; fails on a malformed
-    line or a NaN or infinite measure.
+    Order-independent, so it parallelizes and combines map-side; fails on a
+    malformed line or a NaN or infinite measure.
     """
     measures = parse_tsv_measures(_lines(spark, tables_dir), keep=["file"])
     return truncated_total(measures, value="value", by=["file"])
 
 
-def legacy_total_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``file, total INT``: per file, the one-file total program's exact output.
+def float32_total_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file, total INT``: per file, the single-precision running total of its lines.
 
     Lines in ``ingested_at, line_no`` order; each measure rounded to float32,
     added to the running integer total in float32 and truncated toward zero.
     """
     lines = _lines(spark, tables_dir).filter(well_formed_guard("line"))
     measures = lines.select("file", "ingested_at", "line_no", measure_value("line", "float").alias("m"))
-    return legacy_truncated_totals(measures, "file", "m", ["ingested_at", "line_no"])
+    return float32_running_totals(measures, "file", "m", ["ingested_at", "line_no"])
 
 
 def float32_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +208,7 @@ def float32_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Per key, measures (rounded to float32) are summed in float32 in file,
     ``ingested_at``, ``line_no`` order and divided by the line count in float32,
-    which reproduces the single-precision program's printed means.  The total
+    which reproduces a single-precision report digit for digit.  The total
     row is the float32 rounding of the exact mean of those key means.
     ``text`` is the mean as the report prints it.
     """
@@ -218,5 +240,6 @@ def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name in ("late_lines", "late_uploads")
     ]
     lines = sources[0].unionByName(sources[1])
-    flagged = lines.withColumn("reason", line_problem("line")).filter(F.col("reason").isNotNull())
+    malformed = lines.filter(~F.col("line").rlike(WELL_FORMED_LINE_PATTERN))
+    flagged = malformed.withColumn("reason", line_problem("line"))
     return flagged.dropDuplicates(["source", "file", "line_no", "ingested_at", "line", "reason"])

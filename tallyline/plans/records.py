@@ -24,8 +24,8 @@ from tallyline.plans import read_table
 from tallyline.shared import fresh_path
 from tallyline.sources.text import read_key_value_text, write_key_value_text
 
-# Reference SQL over the table late_records for the jobs below; each states
-# the same result independently of the DataFrame code.
+# Equivalent SQL (DuckDB dialect) over the table late_records for the jobs
+# below; the tests compare each job with it.
 SCORE_TOTAL_PER_STUDENT_SQL = """
 SELECT student_id AS key, CAST(sum(score) AS BIGINT) AS total
 FROM late_records WHERE student_id IS NOT NULL GROUP BY student_id

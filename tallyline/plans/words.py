@@ -15,7 +15,8 @@ from tallyline.plans import read_table
 from tallyline.shared import materialize
 from tallyline.sources.text import key_value_lines, scan_text_lines, write_ordered_lines
 
-# Reference SQL over the table text_lines.
+# Equivalent SQL (DuckDB dialect) over the table text_lines; the tests compare
+# the jobs with it.
 TOKENS_SQL = r"""
 SELECT file, line_no, CAST(generate_subscripts(t, 1) AS BIGINT) AS pos, unnest(t) AS word
 FROM (SELECT file, line_no, regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM text_lines)

@@ -36,7 +36,7 @@ def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
 
     Everything downstream reads the written table, so the plan above it runs
     exactly once, any error in it surfaces here, and a lost executor does not
-    force a recomputation from the original input.
+    force a recomputation from the job's input.
     """
     spark = df.sparkSession
     path = fresh_path(spark, purpose)
