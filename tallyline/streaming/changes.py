@@ -1,29 +1,80 @@
-"""A folder of per-batch changes written by a streaming aggregate."""
+"""A folder of per-batch changes written by a streaming aggregate, with periodic snapshots.
+
+Layout under the changes folder:
+
+- ``kind=change/batch_id=<n>``: the keys whose running values changed in
+  micro-batch ``n``, with their new values;
+- ``kind=snapshot/batch_id=<n>``: every key's value as of batch ``n``, written
+  every ``snapshot_every`` batches.
+
+The current value of a key is its value in the latest snapshot or in a later
+change set, whichever is newest, so a reader touches one snapshot and the
+change sets after it (pruned by partition), not the whole history.  A batch
+that is replayed after a failure overwrites its own partitions.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+CHANGE = "change"
+SNAPSHOT = "snapshot"
 
-def publish_changes(changes_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch into ``changes_dir/batch_id=<id>``.
 
-    The partition is overwritten, never appended to, so a batch that is
-    replayed after a failure replaces its own earlier output.
-    """
+def _write(df: DataFrame, changes_dir: str, kind: str, batch_id: int) -> None:
+    (
+        df.withColumn("kind", F.lit(kind))
+        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("kind", "batch_id")
+        .parquet(changes_dir)
+    )
+
+
+def _latest(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the values of the row with the highest ``batch_id``."""
+    newest = F.max_by(F.struct(*values), "batch_id").alias("_v")
+    return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def current_values(
+    spark: SparkSession,
+    changes_dir: str,
+    schema: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    upto: int | None = None,
+) -> DataFrame:
+    """Every key's latest values (through batch ``upto`` when given)."""
+    rows = spark.read.schema(f"{schema}, kind string, batch_id bigint").parquet(changes_dir)
+    if upto is not None:
+        rows = rows.filter(F.col("batch_id") <= upto)
+    snapshots = rows.filter(F.col("kind") == SNAPSHOT)
+    last = snapshots.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        recent = rows.filter(F.col("kind") == CHANGE)
+    else:
+        base = snapshots.filter(F.col("batch_id") == last)
+        recent = base.unionByName(rows.filter((F.col("kind") == CHANGE) & (F.col("batch_id") > last)))
+    return _latest(recent, keys, values)
+
+
+def publish_changes(
+    changes_dir: str, schema: str, keys: Sequence[str], values: Sequence[str], snapshot_every: int
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch's changes, and a snapshot every ``snapshot_every`` batches."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(changes_dir)
-        )
+        _write(batch, changes_dir, CHANGE, batch_id)
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            spark = batch.sparkSession
+            snapshot = current_values(spark, changes_dir, schema, keys, values, upto=batch_id)
+            _write(snapshot, changes_dir, SNAPSHOT, batch_id)
 
     return write
 
@@ -32,8 +83,11 @@ def start_update_query(
     aggregate: DataFrame,
     changes_dir: str,
     checkpoint_dir: str,
+    schema: str,
+    keys: Sequence[str],
+    values: Sequence[str],
     trigger: dict | None = None,
-    name: str | None = None,
+    snapshot_every: int = 50,
 ) -> StreamingQuery:
     """Run a streaming aggregate in update mode, publishing changed keys per batch.
 
@@ -42,19 +96,12 @@ def start_update_query(
     limits ask for, and then stops.
     """
     spark = aggregate.sparkSession
-    empty = spark.createDataFrame([], aggregate.schema).withColumn("batch_id", F.lit(0).cast("bigint"))
-    empty.limit(0).write.mode("append").partitionBy("batch_id").parquet(changes_dir)
+    empty = spark.createDataFrame([], f"{schema}, kind string, batch_id bigint")
+    empty.write.mode("append").partitionBy("kind", "batch_id").parquet(changes_dir)
     writer = (
         aggregate.writeStream.outputMode("update")
-        .foreachBatch(publish_changes(changes_dir))
+        .foreachBatch(publish_changes(changes_dir, schema, keys, values, snapshot_every))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
     )
-    if name:
-        writer = writer.queryName(name)
     return writer.start()
-
-
-def read_changes(spark: SparkSession, changes_dir: str, schema: str) -> DataFrame:
-    """All published changes, with ``batch_id``; ``schema`` names the aggregate's columns."""
-    return spark.read.schema(f"{schema}, batch_id bigint").parquet(changes_dir)

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.operators.parse import parse_tsv_measures
 from tallyline.operators.report import append_total_row
-from tallyline.streaming.changes import read_changes, start_update_query
+from tallyline.streaming.changes import current_values, start_update_query
 
 CHANGES_SCHEMA = "key string, sum double, n bigint"
+KEYS = ("key",)
+VALUES = ("sum", "n")
 
 
 def start_lateness_report(
@@ -19,6 +21,7 @@ def start_lateness_report(
     checkpoint_dir: str,
     line: str = "line",
     trigger: dict | None = None,
+    snapshot_every: int = 50,
 ) -> StreamingQuery:
     """Start the incremental lateness report over the streaming DataFrame ``lines``.
 
@@ -26,15 +29,18 @@ def start_lateness_report(
     each key's running sum and line count are updated in the state store;
     changed keys are published to ``changes_dir``.  Lines count whenever they
     arrive: there is no watermark and nothing is dropped for landing late.
+    Every ``snapshot_every`` batches all keys are written as a snapshot, so
+    reading the report stays proportional to the keys, not the history.
     """
     measures = parse_tsv_measures(lines, line=line)
     running = measures.groupBy("key").agg(F.sum("value").alias("sum"), F.count(F.lit(1)).alias("n"))
-    return start_update_query(running, changes_dir, checkpoint_dir, trigger=trigger)
+    return start_update_query(
+        running, changes_dir, checkpoint_dir, CHANGES_SCHEMA, KEYS, VALUES, trigger=trigger, snapshot_every=snapshot_every
+    )
 
 
 def current_lateness_report(spark: SparkSession, changes_dir: str) -> DataFrame:
     """``key, mean, is_total``: the report as of the last published batch."""
-    changes = read_changes(spark, changes_dir, CHANGES_SCHEMA)
-    latest = changes.groupBy("key").agg(F.max_by(F.struct("sum", "n"), "batch_id").alias("s"))
-    means = latest.select("key", (F.col("s.sum") / F.col("s.n")).alias("mean"))
+    latest = current_values(spark, changes_dir, CHANGES_SCHEMA, KEYS, VALUES)
+    means = latest.select("key", (F.col("sum") / F.col("n")).alias("mean"))
     return append_total_row(means)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.tokens import tokens
-from tallyline.streaming.changes import read_changes, start_update_query
+from tallyline.streaming.changes import current_values, start_update_query
 
 CHANGES_SCHEMA = "word string, n bigint"
+KEYS = ("word",)
+VALUES = ("n",)
 
 
 def start_word_count(
@@ -18,14 +20,16 @@ def start_word_count(
     checkpoint_dir: str,
     text: str = "line",
     trigger: dict | None = None,
+    snapshot_every: int = 50,
 ) -> StreamingQuery:
     """Start incremental word counts over the streaming DataFrame ``lines``."""
     words = lines.select(F.explode(tokens(text)).alias("word"))
     running = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return start_update_query(running, changes_dir, checkpoint_dir, trigger=trigger)
+    return start_update_query(
+        running, changes_dir, checkpoint_dir, CHANGES_SCHEMA, KEYS, VALUES, trigger=trigger, snapshot_every=snapshot_every
+    )
 
 
 def current_word_counts(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """``word, n``: counts as of the last published batch (counts only grow, so the latest is the largest)."""
-    changes = read_changes(spark, changes_dir, CHANGES_SCHEMA)
-    return changes.groupBy("word").agg(F.max("n").alias("n"))
+    """``word, n``: counts as of the last published batch."""
+    return current_values(spark, changes_dir, CHANGES_SCHEMA, KEYS, VALUES)

@@ -53,10 +53,24 @@ def test_report_survives_restart(spark, workdir):
     got = as_dict(current_lateness_report(spark, changes).collect())
     every = spark.createDataFrame([(x,) for b in BATCHES for x in b], "line string")
     assert got == pytest.approx(as_dict(lateness_report(every).collect()))
-    batches = sorted(n for n in os.listdir(changes) if n.startswith("batch_id="))
+    batches = sorted(n for n in os.listdir(os.path.join(changes, "kind=change")) if n.startswith("batch_id="))
     assert len(batches) == len(BATCHES)
 
 
+def test_snapshots_keep_the_report_whole(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    changes, checkpoint = os.path.join(workdir, "changes"), os.path.join(workdir, "checkpoint")
+    for i, lines in enumerate(BATCHES):
+        land(landing, i, lines)
+    query = start_lateness_report(stream(spark, landing), changes, checkpoint, snapshot_every=2)
+    query.awaitTermination()
+    snapshots = sorted(os.listdir(os.path.join(changes, "kind=snapshot")))
+    assert [n for n in snapshots if n.startswith("batch_id=")] == ["batch_id=2"]
+    got = as_dict(current_lateness_report(spark, changes).collect())
+    every = spark.createDataFrame([(x,) for b in BATCHES for x in b], "line string")
+    assert got == pytest.approx(as_dict(lateness_report(every).collect()))
+
+
 def test_malformed_line_fails_the_stream(spark, workdir):
     landing = os.path.join(workdir, "landing")
     land(landing, 0, ["a\t1", "id\tlate"])
@@ -71,9 +85,9 @@ def test_word_counts_survive_restart(spark, workdir):
     changes, checkpoint = os.path.join(workdir, "changes"), os.path.join(workdir, "checkpoint")
     for i, lines in enumerate(texts[:3]):
         land(landing, i, lines)
-    start_word_count(stream(spark, landing), changes, checkpoint).awaitTermination()
+    start_word_count(stream(spark, landing), changes, checkpoint, snapshot_every=1).awaitTermination()
     land(landing, 3, texts[3])
-    start_word_count(stream(spark, landing), changes, checkpoint).awaitTermination()
+    start_word_count(stream(spark, landing), changes, checkpoint, snapshot_every=1).awaitTermination()
     got = {r.word: r.n for r in current_word_counts(spark, changes).collect()}
     every = spark.createDataFrame([(x,) for b in texts for x in b], "line string")
     assert got == {r.word: r.n for r in word_count(every).collect()}
