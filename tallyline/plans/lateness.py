@@ -219,7 +219,11 @@ def float32_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         measure_value("line", "float").alias("m"),
     )
     sums = float32_sums(measures, "key", "m", ["file", "ingested_at", "line_no"])
-    means = sums.select("key", (F.col("sum") / F.col("n").cast("float")).cast("float").alias("mean"))
+    # One row per key, written once: the key rows and the total row both read it,
+    # so the Python fold runs a single time.
+    means = materialize(
+        sums.select("key", (F.col("sum") / F.col("n").cast("float")).cast("float").alias("mean")), "float32-means"
+    )
     detail = means.select("key", "mean", F.lit(False).alias("is_total"))
     footer = means.agg(F.coalesce(F.avg("mean"), F.lit(float("nan"))).cast("float").alias("mean")).select(
         F.lit(TOTAL_KEY).alias("key"), "mean", F.lit(True).alias("is_total")
