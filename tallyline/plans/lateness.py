@@ -77,6 +77,21 @@ UNION ALL
 SELECT class, 'total', avg(mean), true FROM m GROUP BY class
 """
 
+LATEST_DELIVERY_REPORT_SQL = """
+WITH latest AS (SELECT file, max(ingested_at) AS ingested_at FROM late_lines GROUP BY file),
+kept AS (
+  SELECT DISTINCT l.file, l.ingested_at, l.line_no, l.line
+  FROM late_lines l JOIN latest USING (file, ingested_at)
+), v AS (
+  SELECT split_part(line, chr(9), 1) AS key,
+         CAST(trim(split_part(line, chr(9), 2), ' ') AS DOUBLE) AS value
+  FROM kept
+), m AS (SELECT key, avg(value) AS mean FROM v GROUP BY key)
+SELECT key, mean, false AS is_total FROM m
+UNION ALL
+SELECT 'total', coalesce(avg(mean), 'NaN'::DOUBLE), true FROM m
+"""
+
 FLOORED_TOTAL_PER_FILE_SQL = """
 SELECT file, CAST(sum(floor(CAST(trim(split_part(line, chr(9), 2), ' ') AS DOUBLE))) AS BIGINT) AS total
 FROM late_lines GROUP BY file
@@ -172,6 +187,27 @@ def report_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness_report(lines, by=["school_day"])
 
 
+def latest_deliveries(lines: DataFrame) -> DataFrame:
+    """The rows of each file's latest delivery, each copy of a doubly loaded row once.
+
+    A file delivered again later replaces its earlier deliveries; rows equal
+    in file, ``ingested_at`` and ``line_no`` are copies of one line.  The latest
+    delivery per file is a map-side-combined aggregate, joined back as a
+    semi-join (one row per file on the right).
+    """
+    latest = lines.groupBy("file").agg(F.max("ingested_at").alias("ingested_at"))
+    kept = lines.join(latest, ["file", "ingested_at"], "left_semi")
+    # Copies are equal in every column, so a distinct over the whole row keeps
+    # one of each and stays a hash aggregate.
+    return kept.select("file", "ingested_at", "line_no", "line").distinct()
+
+
+def report_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``key, mean, is_total``: the report with each file counted once, from its latest delivery."""
+    lines = _lines(spark, tables_dir).select("file", "ingested_at", "line_no", "line")
+    return lateness_report(latest_deliveries(lines))
+
+
 def report_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``class, key, mean, is_total``: the report over all daily files of each class.
 
