@@ -8,6 +8,7 @@ import pytest
 
 from tallyline.operators.report import lateness_report
 from tallyline.operators.tokenize import word_count
+from tallyline.sources.text import stream_text_lines
 from tallyline.streaming.lateness import current_lateness_report, start_lateness_report
 from tallyline.streaming.words import current_word_counts, start_word_count
 
@@ -91,3 +92,20 @@ def test_word_counts_survive_restart(spark, workdir):
     got = {r.word: r.n for r in current_word_counts(spark, changes).collect()}
     every = spark.createDataFrame([(x,) for b in texts for x in b], "line string")
     assert got == {r.word: r.n for r in word_count(every).collect()}
+
+
+def test_report_from_landing_text_files(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    for i, lines in enumerate(BATCHES):
+        path = os.path.join(landing, f"c1-{i}.tsv")
+        with open(path, "w", newline="") as handle:
+            handle.write("".join(line + "\r\n" for line in lines))
+        stamp = time.time() - 10_000 + i
+        os.utime(path, (stamp, stamp))
+    changes, checkpoint = os.path.join(workdir, "changes"), os.path.join(workdir, "checkpoint")
+    start_lateness_report(stream_text_lines(spark, landing, files_per_trigger=2), changes, checkpoint).awaitTermination()
+    got = as_dict(current_lateness_report(spark, changes).collect())
+    every = spark.createDataFrame([(x,) for b in BATCHES for x in b], "line string")
+    assert got == pytest.approx(as_dict(lateness_report(every).collect()))
+    assert len(os.listdir(os.path.join(changes, "kind=change"))) == 2
