@@ -133,3 +133,26 @@ def test_report_by_group_from_lines(spark):
     )
     rows = {(r.day, r.key): r.mean for r in lateness_report(lines, by=["day"]).collect()}
     assert rows == {("d1", "a"): 2.0, ("d1", "b"): 10.0, ("d1", "total"): 6.0, ("d2", "a"): 4.0, ("d2", "total"): 4.0}
+
+
+def test_grouped_and_total_jobs_fail_on_malformed_lines(spark, workdir):
+    from datetime import datetime
+
+    from tallyline.plans.lateness import float32_total_per_file, floored_total_per_file, report_by_day, report_by_file
+
+    when = datetime(2026, 3, 2, 18)
+    good = [("c1/20260302.tsv", 1, "a\t1", when), ("c1/20260302.tsv", 2, "b\tNaN", when)]
+    bad = good + [("c2/20260302.tsv", 1, "id\tlate", when)]
+    schema = "file string, line_no bigint, line string, ingested_at timestamp_ntz"
+    good_dir, bad_dir = os.path.join(workdir, "good"), os.path.join(workdir, "bad")
+    spark.createDataFrame(good, schema).write.parquet(os.path.join(good_dir, "late_lines.parquet"))
+    spark.createDataFrame(bad, schema).write.parquet(os.path.join(bad_dir, "late_lines.parquet"))
+    for job in (report_by_file, report_by_day, float32_total_per_file, floored_total_per_file):
+        with pytest.raises(Exception, match="malformed lateness line"):
+            job(spark, bad_dir).collect()
+    # A NaN measure is a number for the report but not for the floored total.
+    rows = {(r.key, r.is_total): r.mean for r in report_by_file(spark, good_dir).collect()}
+    assert rows[("a", False)] == 1.0 and math.isnan(rows[("b", False)]) and math.isnan(rows[("total", True)])
+    with pytest.raises(Exception, match="non-finite"):
+        floored_total_per_file(spark, good_dir).collect()
+    assert {r.file: r.total for r in float32_total_per_file(spark, good_dir).collect()} == {"c1/20260302.tsv": 0}
