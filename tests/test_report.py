@@ -142,7 +142,7 @@ def test_grouped_and_total_jobs_fail_on_malformed_lines(spark, workdir):
 
     when = datetime(2026, 3, 2, 18)
     good = [("c1/20260302.tsv", 1, "a\t1", when), ("c1/20260302.tsv", 2, "b\tNaN", when)]
-    bad = good + [("c2/20260302.tsv", 1, "id\tlate", when)]
+    bad = good[:1] + [("c2/20260302.tsv", 1, "id\tlate", when)]
     schema = "file string, line_no bigint, line string, ingested_at timestamp_ntz"
     good_dir, bad_dir = os.path.join(workdir, "good"), os.path.join(workdir, "bad")
     spark.createDataFrame(good, schema).write.parquet(os.path.join(good_dir, "late_lines.parquet"))
