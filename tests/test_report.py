@@ -156,3 +156,38 @@ def test_grouped_and_total_jobs_fail_on_malformed_lines(spark, workdir):
     with pytest.raises(Exception, match="non-finite"):
         floored_total_per_file(spark, good_dir).collect()
     assert {r.file: r.total for r in float32_total_per_file(spark, good_dir).collect()} == {"c1/20260302.tsv": 0}
+
+
+def test_failures_do_not_depend_on_ansi_mode(spark):
+    from tallyline.operators.parse import parse_tsv_measures
+
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        lines = spark.createDataFrame([("a\t1",), ("a\t5min",)], "line string")
+        with pytest.raises(Exception, match="malformed lateness line"):
+            parse_tsv_measures(lines).collect()
+        ok = spark.createDataFrame([("a\t1",), ("a\t 2 ",), ("b\tNaN",)], "line string")
+        rows = {(r.key, r.is_total): r.mean for r in lateness_report(ok).collect()}
+        assert rows[("a", False)] == 1.5 and math.isnan(rows[("b", False)])
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_compressed_input_files(spark, workdir):
+    import gzip
+
+    folder = os.path.join(workdir, "in")
+    os.makedirs(os.path.join(folder, "c1"))
+    with gzip.open(os.path.join(folder, "c1", "20260302.tsv.gz"), "wb") as handle:
+        handle.write(b"2\t1\t70\r\n10\t10\t80\r\n")
+    write_files(folder, {"c2/20260302.tsv": "2\t2\t75\r\n2\t3\t90"})
+    rows = lateness_report_job(spark, folder, os.path.join(workdir, "out")).collect()
+    assert {(r.key, r.is_total): r.mean for r in rows} == {("10", False): 10.0, ("2", False): 2.0, ("total", True): 6.0}
+
+
+def test_report_does_not_depend_on_partitioning(spark, tables_dir):
+    lines = spark.read.parquet(f"{tables_dir}/late_lines.parquet").select("line")
+    base = {(r.key, r.is_total): r.mean for r in lateness_report(lines).collect()}
+    again = {(r.key, r.is_total): r.mean for r in lateness_report(lines.repartition(13)).collect()}
+    assert base.keys() == again.keys()
+    assert all(math.isclose(base[k], again[k], rel_tol=1e-12, abs_tol=1e-12) for k in base)
