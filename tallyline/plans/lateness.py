@@ -239,6 +239,24 @@ def float32_total_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return float32_running_totals(measures, "file", "m", ["ingested_at", "line_no"])
 
 
+def file_total_job(spark: SparkSession, path: str, single_precision: bool = True) -> DataFrame:
+    """``file, total``: the total minutes of one lateness text file.
+
+    With ``single_precision`` (the default) the lines are folded in file
+    order with a float32 running total truncated after every line (``total``
+    INT); otherwise the order-independent sum of floor(measure) (``total``
+    BIGINT).  A missing file, a malformed line, or (for the floored sum) a
+    non-finite measure fails the job.
+    """
+    lines = read_lines_with_position(spark, path).withColumn("file", F.lit(path))
+    if not single_precision:
+        measures = parse_tsv_measures(lines, keep=["file"])
+        return truncated_total(measures, value="value", by=["file"])
+    checked = lines.filter(well_formed_guard("line"))
+    measures = checked.select("file", "pos", measure_value("line", "float").alias("m"))
+    return float32_running_totals(measures, "file", "m", ["pos"])
+
+
 def float32_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``key, mean FLOAT, is_total, text``: the report with single-precision arithmetic.
 
