@@ -21,7 +21,7 @@ def run_report(spark, workdir, files):
 
 
 def test_unequal_groups_mean_of_means_and_text_order(spark, workdir):
-    # id 2 has three lines, id 10 one; the total is the mean of the means.
+    # Id 2 has three lines, id 10 one; the total is the mean of the means.
     detail, total, out = run_report(spark, workdir, {"a.txt": "2\t1\t70\r\n10\t10\t80", "b.txt": "2\t2\t75\r\n2\t3\t90"})
     assert detail == {"10": 10.0, "2": 2.0}
     assert total == 6.0
@@ -30,7 +30,6 @@ def test_unequal_groups_mean_of_means_and_text_order(spark, workdir):
 
 
 def test_real_total_key_stays_separate(spark, workdir):
-    # F2
     detail, total, out = run_report(spark, workdir, {"a.txt": "total\t1\nzed\t3\n"})
     assert detail == {"total": 1.0, "zed": 3.0}
     assert total == 2.0
@@ -38,23 +37,20 @@ def test_real_total_key_stays_separate(spark, workdir):
 
 
 def test_duplicate_lines_across_files_count(spark, workdir):
-    # F3
     detail, total, _ = run_report(spark, workdir, {"a.txt": "a\t1\na\t4\n", "b.txt": "a\t1\n"})
     assert detail == {"a": 2.0} and total == 2.0
 
 
 def test_empty_input_gives_nan_total(spark, workdir):
-    # F4
     detail, total, out = run_report(spark, workdir, {"a.txt": ""})
     assert detail == {} and math.isnan(total)
     assert read_parts(out)[0] == "total\tNaN\n"
 
 
 def test_negative_and_verbatim_keys(spark, workdir):
-    # F6 and F7
     detail, total, _ = run_report(spark, workdir, {"a.txt": "a\t-0.5\na\t5\n"})
     assert detail == {"a": 2.25} and total == 2.25
-    detail, total, out = run_report(spark, os.path.join(workdir, "f7"), {"a.txt": "1\t1\n01\t2\n 1\t3\n\t4\n"})
+    detail, total, out = run_report(spark, os.path.join(workdir, "verbatim"), {"a.txt": "1\t1\n01\t2\n 1\t3\n\t4\n"})
     assert detail == {"1": 1.0, "01": 2.0, " 1": 3.0, "": 4.0}
     assert total == 2.5
     assert read_parts(out)[0] == "\t4.0\n 1\t3.0\n01\t2.0\n1\t1.0\ntotal\t2.5\n"
@@ -62,7 +58,7 @@ def test_negative_and_verbatim_keys(spark, workdir):
 
 @pytest.mark.parametrize("bad", ["a\n", "a\t\n", "id\tlate\n", "a\t1\n\nb\t2\n", "a\t1\n\n"])
 def test_malformed_line_fails_and_writes_nothing(spark, workdir, bad):
-    # F8: the job fails before its output folder exists.
+    # The job fails before its output folder exists.
     folder = write_files(os.path.join(workdir, "in"), {"a.txt": "ok\t1\n", "b.txt": bad})
     out = os.path.join(workdir, "out")
     with pytest.raises(Exception, match="malformed lateness line"):
@@ -87,7 +83,7 @@ def test_missing_input_is_an_error(spark, workdir):
 
 
 def test_hidden_files_skipped_and_subfolders_read(spark, workdir):
-    # names starting with '_' or '.' are not input.
+    # Names starting with '_' or '.' are not input.
     detail, total, _ = run_report(
         spark, workdir, {"_x": "a\t100\n", ".y": "a\t100\n", "c1/d.tsv": "a\t1\n", "c2/d.tsv": "a\t3\n"}
     )
