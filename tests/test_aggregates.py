@@ -14,6 +14,7 @@ from tallyline.operators.aggregates import (
 from tallyline.operators.ordering import sort_by_text_key
 from tallyline.operators.report import append_total_row
 
+# Made-up student ids and measures.
 ROWS = [
     ("000000012", 2.5, 70),
     ("000000012", 2.5, 70),  # a record sent twice counts twice

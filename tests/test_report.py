@@ -56,6 +56,7 @@ def test_negative_and_verbatim_keys(spark, workdir):
     assert read_parts(out)[0] == "\t4.0\n 1\t3.0\n01\t2.0\n1\t1.0\ntotal\t2.5\n"
 
 
+# Deliberately malformed files, made up for the test.
 @pytest.mark.parametrize("bad", ["a\n", "a\t\n", "id\tlate\n", "a\t1\n\nb\t2\n", "a\t1\n\n"])
 def test_malformed_line_fails_and_writes_nothing(spark, workdir, bad):
     # The job fails before its output folder exists.
@@ -136,6 +137,7 @@ def test_grouped_and_total_jobs_fail_on_malformed_lines(spark, workdir):
 
     from tallyline.plans.lateness import float32_total_per_file, floored_total_per_file, report_by_day, report_by_file
 
+    # Made-up lateness files; one holds a header line on purpose.
     when = datetime(2026, 3, 2, 18)
     good = [("c1/20260302.tsv", 1, "a\t1", when), ("c1/20260302.tsv", 2, "b\tNaN", when)]
     bad = good[:1] + [("c2/20260302.tsv", 1, "id\tlate", when)]

@@ -17,6 +17,7 @@ def test_write_and_read_back(spark, workdir):
     assert back == [(" 000000012", 3), ("12", 10), ("０１２", 1)]
 
 
+# Rows made up for the test, each with one field that cannot be written.
 @pytest.mark.parametrize("row", [(None, 1), ("a\tb", 1), ("a\rb", 1), ("a\nb", 1), ("a", None)])
 def test_bad_fields_fail_before_writing(spark, workdir, row):
     df = spark.createDataFrame([("ok", 1), row], "key string, n bigint")

@@ -74,7 +74,7 @@ def test_snapshots_keep_the_report_whole(spark, workdir):
 
 def test_malformed_line_fails_the_stream(spark, workdir):
     landing = os.path.join(workdir, "landing")
-    land(landing, 0, ["a\t1", "id\tlate"])
+    land(landing, 0, ["a\t1", "id\tlate"])  # a header line, made up for the test
     query = start_lateness_report(stream(spark, landing), os.path.join(workdir, "c"), os.path.join(workdir, "k"))
     with pytest.raises(Exception, match="malformed lateness line"):
         query.awaitTermination()
