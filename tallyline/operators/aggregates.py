@@ -20,7 +20,7 @@ from tallyline.functions.fields import finite_guard
 NAN = float("nan")
 
 
-def _keyed(df: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+def _keyed(df: DataFrame, key: str) -> DataFrame:
     """Rows with a non-null key, the key column named ``key``."""
     kept = df.filter(F.col(key).isNotNull())
     return kept if key == "key" else kept.withColumnRenamed(key, "key")
@@ -28,7 +28,7 @@ def _keyed(df: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
 
 def sum_by_key(df: DataFrame, key: str = "key", value: str = "value", by: Sequence[str] = ()) -> DataFrame:
     """``key, total``: exact 64-bit sum of an integer measure per key; NULL when all are NULL."""
-    keyed = _keyed(df, key, by)
+    keyed = _keyed(df, key)
     return keyed.groupBy(*by, "key").agg(F.sum(F.col(value).cast("bigint")).alias("total"))
 
 
@@ -39,7 +39,7 @@ def avg_by_key(df: DataFrame, key: str = "key", value: str = "value", by: Sequen
     are all NULL gets a NULL mean.  ``by`` adds grouping columns in front (a
     file, a day) so that each group gets its own per-key means.
     """
-    keyed = _keyed(df, key, by)
+    keyed = _keyed(df, key)
     return keyed.groupBy(*by, "key").agg(F.avg(F.col(value).cast("double")).alias("mean"))
 
 
