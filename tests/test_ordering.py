@@ -36,3 +36,20 @@ def test_read_lines_with_position_follows_part_names(spark, workdir):
     want = [line for name in sorted(files) for line in files[name].splitlines()]
     assert [r.line for r in rows] == want
     assert [r.pos for r in rows] == list(range(1, len(want) + 1))
+
+
+def test_positions_across_splits_of_one_file(spark, workdir):
+    lines = [f"line {i:05d} " + "x" * (i % 37) for i in range(3000)]
+    folder = write_files(os.path.join(workdir, "out"), {"part-00000.txt": "\n".join(lines) + "\n", "part-00001.txt": "tail\n"})
+    # Small splits make one file span many tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        df = read_lines_with_position(spark, folder)
+        assert df.rdd.getNumPartitions() > 10
+        rows = sorted(df.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert [r.line for r in rows] == lines + ["tail"]
+    assert [r.pos for r in rows] == list(range(1, len(lines) + 2))
