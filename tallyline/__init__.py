@@ -25,9 +25,11 @@ from tallyline.operators.aggregates import (
     sum_by_key,
     truncated_total,
 )
+from tallyline.operators.ordering import sort_by_text_key
 from tallyline.operators.parse import parse_tsv_measures
 from tallyline.operators.report import append_total_row, lateness_report
 from tallyline.operators.tokenize import tokenize_words, word_count
+from tallyline.sources.text import scan_text_lines, union_daily_files, write_key_value_text
 
 __all__ = [
     "append_total_row",
@@ -36,8 +38,12 @@ __all__ = [
     "lateness_report",
     "mean_of_means",
     "parse_tsv_measures",
+    "scan_text_lines",
+    "sort_by_text_key",
     "sum_by_key",
     "tokenize_words",
     "truncated_total",
+    "union_daily_files",
     "word_count",
+    "write_key_value_text",
 ]
