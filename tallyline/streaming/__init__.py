@@ -3,9 +3,8 @@
 Each job keeps its running aggregate in Spark's state store (restored from
 the query's checkpoint location after a stop) and runs in update mode: after
 every micro-batch, the keys whose aggregate changed are written with their
-new running values into a ``batch_id=<n>`` partition of a changes folder,
-replacing that partition if the batch is replayed, and every few batches all
-keys are written as a snapshot.  The current result is the latest value per
-key in the last snapshot and the changes after it, so a stop and restart
-neither loses nor double-counts rows.
+new running values, and every few batches all keys are written as a snapshot
+that starts a new epoch (see ``changes``).  The current result is the latest
+value per key in the last snapshot and the change sets after it, so a stop
+and restart neither loses nor double-counts rows, and reads stay bounded.
 """

@@ -1,16 +1,18 @@
-"""A folder of per-batch changes written by a streaming aggregate, with periodic snapshots.
+"""Per-batch changes of a streaming aggregate, filed by snapshot epoch.
 
 Layout under the changes folder:
 
-- ``kind=change/batch_id=<n>``: the keys whose running values changed in
-  micro-batch ``n``, with their new values;
-- ``kind=snapshot/batch_id=<n>``: every key's value as of batch ``n``, written
-  every ``snapshot_every`` batches.
-
-The current value of a key is its value in the latest snapshot or in a later
-change set, whichever is newest, so a reader touches one snapshot and the
-change sets after it (pruned by partition), not the whole history.  A batch
-that is replayed after a failure overwrites its own partitions.
+- ``epoch=<e>/changes/batch_id=<n>``: the keys whose running values changed in
+  micro-batch ``n``, with their new values.  ``e`` is the latest snapshot
+  taken before batch ``n`` (0 before the first one).
+- ``epoch=<n>/snapshot``: every key's values as of batch ``n``, written every
+  ``snapshot_every`` batches; it starts epoch ``n``.
+- ``epochs/<n>``: a one-row marker written after snapshot ``n`` is complete.
+
+A reader finds the latest epoch from the markers and reads only that epoch:
+its snapshot and the change sets after it.  Both the files it lists and the
+rows it scans stay bounded however long the stream has run.  A batch that is
+replayed after a failure rewrites exactly the paths it wrote before.
 """
 
 from __future__ import annotations
@@ -21,19 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-CHANGE = "change"
-SNAPSHOT = "snapshot"
 
+def _epoch_dir(root: str, epoch: int) -> str:
+    return f"{root}/epoch={epoch}"
 
-def _write(df: DataFrame, changes_dir: str, kind: str, batch_id: int) -> None:
-    (
-        df.withColumn("kind", F.lit(kind))
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("kind", "batch_id")
-        .parquet(changes_dir)
-    )
+
+def latest_epoch(spark: SparkSession, root: str, before: int | None = None) -> int:
+    """The latest completed snapshot (strictly before batch ``before`` when given), 0 when none."""
+    marks = spark.read.schema("epoch bigint").option("recursiveFileLookup", "true").parquet(f"{root}/epochs")
+    if before is not None:
+        marks = marks.filter(F.col("epoch") < before)
+    latest = marks.agg(F.max("epoch")).first()[0]
+    return 0 if latest is None else int(latest)
 
 
 def _latest(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -42,26 +43,32 @@ def _latest(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Data
     return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def current_values(
+def _epoch_values(
     spark: SparkSession,
-    changes_dir: str,
+    root: str,
+    epoch: int,
     schema: str,
     keys: Sequence[str],
     values: Sequence[str],
     upto: int | None = None,
 ) -> DataFrame:
-    """Every key's latest values (through batch ``upto`` when given)."""
-    rows = spark.read.schema(f"{schema}, kind string, batch_id bigint").parquet(changes_dir)
+    """Every key's latest values from one epoch: its snapshot and later change sets."""
+    changes = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{_epoch_dir(root, epoch)}/changes")
     if upto is not None:
-        rows = rows.filter(F.col("batch_id") <= upto)
-    snapshots = rows.filter(F.col("kind") == SNAPSHOT)
-    last = snapshots.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        recent = rows.filter(F.col("kind") == CHANGE)
-    else:
-        base = snapshots.filter(F.col("batch_id") == last)
-        recent = base.unionByName(rows.filter((F.col("kind") == CHANGE) & (F.col("batch_id") > last)))
-    return _latest(recent, keys, values)
+        changes = changes.filter(F.col("batch_id") <= upto)
+    rows = changes
+    if epoch > 0:
+        snapshot = spark.read.schema(schema).parquet(f"{_epoch_dir(root, epoch)}/snapshot")
+        rows = snapshot.withColumn("batch_id", F.lit(epoch).cast("bigint")).unionByName(changes)
+    return _latest(rows, keys, values)
+
+
+def current_values(
+    spark: SparkSession, changes_dir: str, schema: str, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Every key's latest published values."""
+    epoch = latest_epoch(spark, changes_dir)
+    return _epoch_values(spark, changes_dir, epoch, schema, keys, values)
 
 
 def publish_changes(
@@ -70,15 +77,28 @@ def publish_changes(
     """A ``foreachBatch`` function writing each batch's changes, and a snapshot every ``snapshot_every`` batches."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write(batch, changes_dir, CHANGE, batch_id)
-        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
-            spark = batch.sparkSession
-            snapshot = current_values(spark, changes_dir, schema, keys, values, upto=batch_id)
-            _write(snapshot, changes_dir, SNAPSHOT, batch_id)
+        spark = batch.sparkSession
+        epoch = latest_epoch(spark, changes_dir, before=batch_id)
+        batch.write.mode("overwrite").parquet(f"{_epoch_dir(changes_dir, epoch)}/changes/batch_id={batch_id}")
+        if not (snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0):
+            return
+        snapshot = _epoch_values(spark, changes_dir, epoch, schema, keys, values, upto=batch_id)
+        started = _epoch_dir(changes_dir, batch_id)
+        snapshot.write.mode("overwrite").parquet(f"{started}/snapshot")
+        # The new epoch has no change sets yet; an empty one keeps it readable.
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{started}/changes/batch_id={batch_id}")
+        marker = spark.createDataFrame([(batch_id,)], "epoch bigint")
+        marker.write.mode("overwrite").parquet(f"{changes_dir}/epochs/{batch_id}")
 
     return write
 
 
+def prepare_changes_dir(spark: SparkSession, changes_dir: str, schema: str) -> None:
+    """Make the folder readable before the first batch: an empty epoch 0 and its marker."""
+    spark.createDataFrame([], "epoch bigint").write.mode("append").parquet(f"{changes_dir}/epochs/0")
+    spark.createDataFrame([], schema).write.mode("append").parquet(f"{_epoch_dir(changes_dir, 0)}/changes/batch_id=-1")
+
+
 def start_update_query(
     aggregate: DataFrame,
     changes_dir: str,
@@ -95,9 +115,7 @@ def start_update_query(
     processes everything available now, in as many batches as the source's
     limits ask for, and then stops.
     """
-    spark = aggregate.sparkSession
-    empty = spark.createDataFrame([], f"{schema}, kind string, batch_id bigint")
-    empty.write.mode("append").partitionBy("kind", "batch_id").parquet(changes_dir)
+    prepare_changes_dir(aggregate.sparkSession, changes_dir, schema)
     writer = (
         aggregate.writeStream.outputMode("update")
         .foreachBatch(publish_changes(changes_dir, schema, keys, values, snapshot_every))

@@ -22,6 +22,17 @@ def land(folder, index, lines):
     os.utime(path, (stamp, stamp))
 
 
+def published_batches(changes):
+    """Batch ids with a change set, over all epochs."""
+    ids = []
+    for epoch in os.listdir(changes):
+        if epoch.startswith("epoch="):
+            for name in os.listdir(os.path.join(changes, epoch, "changes")):
+                if name.startswith("batch_id="):
+                    ids.append((epoch, int(name.split("=")[1])))
+    return ids
+
+
 def stream(spark, folder):
     return spark.readStream.schema("line string").option("maxFilesPerTrigger", 1).parquet(folder)
 
@@ -54,8 +65,7 @@ def test_report_survives_restart(spark, workdir):
     got = as_dict(current_lateness_report(spark, changes).collect())
     every = spark.createDataFrame([(x,) for b in BATCHES for x in b], "line string")
     assert got == pytest.approx(as_dict(lateness_report(every).collect()))
-    batches = sorted(n for n in os.listdir(os.path.join(changes, "kind=change")) if n.startswith("batch_id="))
-    assert len(batches) == len(BATCHES)
+    assert sorted(b for _, b in published_batches(changes) if b >= 0) == list(range(len(BATCHES)))
 
 
 def test_snapshots_keep_the_report_whole(spark, workdir):
@@ -65,8 +75,10 @@ def test_snapshots_keep_the_report_whole(spark, workdir):
         land(landing, i, lines)
     query = start_lateness_report(stream(spark, landing), changes, checkpoint, snapshot_every=2)
     query.awaitTermination()
-    snapshots = sorted(os.listdir(os.path.join(changes, "kind=snapshot")))
-    assert [n for n in snapshots if n.startswith("batch_id=")] == ["batch_id=2"]
+    assert sorted(os.listdir(os.path.join(changes, "epochs"))) == ["0", "2"]
+    assert os.path.isdir(os.path.join(changes, "epoch=2", "snapshot"))
+    # Batch 3 came after the snapshot of batch 2, so it is filed under epoch 2.
+    assert ("epoch=2", 3) in published_batches(changes)
     got = as_dict(current_lateness_report(spark, changes).collect())
     every = spark.createDataFrame([(x,) for b in BATCHES for x in b], "line string")
     assert got == pytest.approx(as_dict(lateness_report(every).collect()))
@@ -108,4 +120,21 @@ def test_report_from_landing_text_files(spark, workdir):
     got = as_dict(current_lateness_report(spark, changes).collect())
     every = spark.createDataFrame([(x,) for b in BATCHES for x in b], "line string")
     assert got == pytest.approx(as_dict(lateness_report(every).collect()))
-    assert len(os.listdir(os.path.join(changes, "kind=change"))) == 2
+    assert sorted(b for _, b in published_batches(changes) if b >= 0) == [0, 1]
+
+
+def test_replayed_batches_do_not_double_count(spark, workdir):
+    from tallyline.streaming.changes import current_values, prepare_changes_dir, publish_changes
+
+    schema = "word string, n bigint"
+    changes = os.path.join(workdir, "changes")
+    prepare_changes_dir(spark, changes, schema)
+    write = publish_changes(changes, schema, ["word"], ["n"], snapshot_every=2)
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1), ("b", 5)], [("a", 4)], [("d", 7)]]
+    for batch_id, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        write(df, batch_id)
+        write(df, batch_id)  # the same batch again, as after a failure
+    got = {r.word: r.n for r in current_values(spark, changes, schema, ["word"], ["n"]).collect()}
+    assert got == {"a": 4, "b": 5, "c": 1, "d": 7}
+    assert sorted(os.listdir(os.path.join(changes, "epochs"))) == ["0", "2", "4"]
