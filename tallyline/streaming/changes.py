@@ -76,9 +76,15 @@ def publish_changes(
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch's changes, and a snapshot every ``snapshot_every`` batches."""
 
+    # Batches of one query run arrive in order, so the epoch is read from the
+    # markers once per run and then followed as snapshots are written.
+    known: dict[str, int] = {}
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        epoch = latest_epoch(spark, changes_dir, before=batch_id)
+        if "epoch" not in known or known["epoch"] >= batch_id:
+            known["epoch"] = latest_epoch(spark, changes_dir, before=batch_id)
+        epoch = known["epoch"]
         batch.write.mode("overwrite").parquet(f"{_epoch_dir(changes_dir, epoch)}/changes/batch_id={batch_id}")
         if not (snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0):
             return
@@ -89,6 +95,7 @@ def publish_changes(
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{started}/changes/batch_id={batch_id}")
         marker = spark.createDataFrame([(batch_id,)], "epoch bigint")
         marker.write.mode("overwrite").parquet(f"{changes_dir}/epochs/{batch_id}")
+        known["epoch"] = batch_id
 
     return write
 
