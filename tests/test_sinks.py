@@ -55,3 +55,27 @@ def test_union_keeps_duplicates_and_follows_pattern(spark, workdir):
     })
     got = [r.line for r in union_daily_files(spark, f"{folder}/*/*.tsv").collect()]
     assert got == ["a\t1"] * 3
+
+
+def test_whole_file_reading_matches_the_line_reader(spark, workdir):
+    import gzip
+
+    # Made-up files with every kind of line break and edge.
+    files = {
+        "mixed.txt": "a\r\nb\rc\nd",
+        "empty.txt": "",
+        "one_break.txt": "\n",
+        "lone_cr.txt": "x\r\r\ny\r",
+        "bom.txt": "\ufeffbom\tline\n second\n",
+        "blank_lines.txt": "\n\n\r\n \n",
+        "wide.txt": "ünï 漢字 🙂\x0b\x0c\xa0 end\n",
+        "sub/deep.txt": "deep\r\n",
+        "long.txt": "".join(f"row {i}\n" for i in range(200)),
+    }
+    folder = write_files(os.path.join(workdir, "in"), files)
+    with gzip.open(os.path.join(folder, "packed.txt.gz"), "wb") as handle:
+        handle.write(b"g1\ng2\r\n")
+    want = sorted(r.value for r in spark.read.option("recursiveFileLookup", "true").text(folder).collect())
+    for limit in (10**9, 40, 0):
+        got = sorted(r.line for r in scan_text_lines(spark, folder, small_file_bytes=limit).collect())
+        assert got == want, limit
