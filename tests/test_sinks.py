@@ -53,8 +53,9 @@ def test_union_keeps_duplicates_and_follows_pattern(spark, workdir):
         "c1/20260302.tsv": "a\t1\r\na\t1\r\n", "c2/20260302.tsv": "a\t1\r\n",
         "c2/notes.txt": "skip\r\n", "top.tsv": "skip\r\n", "c1/deep/x.tsv": "skip\r\n",
     })
-    got = [r.line for r in union_daily_files(spark, f"{folder}/*/*.tsv").collect()]
-    assert got == ["a\t1"] * 3
+    for limit in (10**9, 0):
+        got = [r.line for r in union_daily_files(spark, f"{folder}/*/*.tsv", small_file_bytes=limit).collect()]
+        assert got == ["a\t1"] * 3, limit
 
 
 def test_whole_file_reading_matches_the_line_reader(spark, workdir):
