@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.fields import WELL_FORMED_LINE_PATTERN, line_problem, measure_value, well_formed_guard
 from tallyline.functions.float_text import float32_text_col
-from tallyline.operators.aggregates import truncated_total
+from tallyline.operators.aggregates import avg_by_key, truncated_total
 from tallyline.operators.float32_folds import float32_sums, float32_running_totals
 from tallyline.operators.parse import lines_with_class, lines_with_school_day, parse_tsv_measures
 from tallyline.operators.report import REPORT_ORDER, TOTAL_KEY, lateness_report
@@ -92,6 +92,30 @@ UNION ALL
 SELECT 'total', coalesce(avg(mean), 'NaN'::DOUBLE), true FROM m
 """
 
+RECORDS_VS_FILES_SQL = """
+WITH f AS (
+  SELECT split_part(line, chr(9), 1) AS key,
+         make_date(CAST(substr(split_part(file, '/', -1), 1, 4) AS INT), CAST(substr(split_part(file, '/', -1), 5, 2) AS INT),
+                   CAST(substr(split_part(file, '/', -1), 7, 2) AS INT)) AS school_day,
+         avg(CAST(trim(split_part(line, chr(9), 2), ' ') AS DOUBLE)) AS file_mean
+  FROM late_lines GROUP BY 1, 2
+), r AS (
+  SELECT student_id AS key, school_day, avg(late) AS record_mean, count(*) AS n
+  FROM late_records WHERE student_id IS NOT NULL GROUP BY 1, 2
+), j AS (
+  SELECT coalesce(f.key, r.key) AS key, coalesce(f.school_day, r.school_day) AS school_day,
+         f.file_mean, r.record_mean, f.key IS NOT NULL AS in_files, r.key IS NOT NULL AS in_records
+  FROM f FULL OUTER JOIN r ON f.key = r.key AND f.school_day = r.school_day
+)
+SELECT key, school_day, file_mean, record_mean,
+       CASE WHEN NOT in_records THEN 'only_in_files'
+            WHEN NOT in_files THEN 'only_in_records'
+            ELSE 'differs' END AS status
+FROM j
+WHERE NOT in_records OR NOT in_files
+   OR NOT coalesce(file_mean IS NOT DISTINCT FROM record_mean OR abs(file_mean - record_mean) <= 1e-9, false)
+"""
+
 FLOORED_TOTAL_PER_FILE_SQL = """
 SELECT file, CAST(sum(floor(CAST(trim(split_part(line, chr(9), 2), ' ') AS DOUBLE))) AS BIGINT) AS total
 FROM late_lines GROUP BY file
@@ -208,6 +232,32 @@ def report_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness_report(latest_deliveries(lines))
 
 
+def records_vs_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``key, school_day, file_mean, record_mean, status``: where typed records and files disagree.
+
+    Per student id and school day, the mean minutes late of that day's file
+    lines is set against the mean of the typed records (NULL minutes
+    skipped).  Only disagreeing pairs are returned: ``only_in_files``,
+    ``only_in_records``, or ``differs`` when the means differ by more than
+    1e-9.  Both sides are aggregated, combining map-side, before they are
+    joined, so the join sees one row per student and day on each side.
+    """
+    lines = lines_with_school_day(_lines(spark, tables_dir).select("file", "line"))
+    files = avg_by_key(parse_tsv_measures(lines, keep=["school_day"]), by=["school_day"])
+    files = files.select("key", "school_day", F.col("mean").alias("file_mean"), F.lit(True).alias("in_files"))
+    records = avg_by_key(read_table(spark, tables_dir, "late_records"), key="student_id", value="late", by=["school_day"])
+    records = records.select("key", "school_day", F.col("mean").alias("record_mean"), F.lit(True).alias("in_records"))
+    joined = files.join(records, ["key", "school_day"], "full_outer")
+    in_files, in_records = F.col("in_files").isNotNull(), F.col("in_records").isNotNull()
+    same = F.col("file_mean").eqNullSafe(F.col("record_mean")) | (
+        F.abs(F.col("file_mean") - F.col("record_mean")) <= F.lit(1e-9)
+    )
+    status = F.when(~in_records, "only_in_files").when(~in_files, "only_in_records").otherwise("differs")
+    return joined.filter(~in_files | ~in_records | ~F.coalesce(same, F.lit(False))).select(
+        "key", "school_day", "file_mean", "record_mean", status.alias("status")
+    )
+
+
 def report_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``class, key, mean, is_total``: the report over all daily files of each class.
 
