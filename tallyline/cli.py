@@ -1,4 +1,4 @@
-"""Command-line entry points, for ``spark-submit`` or ``python -m tallyline.cli``.
+"""Command-line entry points, for ``spark-submit`` or ``python -m tallyline``.
 
     report INPUT OUTPUT     lateness report over every file under INPUT,
                             written as key<TAB>mean lines into OUTPUT
