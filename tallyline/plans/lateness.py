@@ -239,7 +239,7 @@ def records_vs_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines is set against the mean of the typed records (NULL minutes
     skipped).  Only disagreeing pairs are returned: ``only_in_files``,
     ``only_in_records``, or ``differs`` when the means differ by more than
-    1e-9.  Both sides are aggregated, combining map-side, before they are
+    1e-9 or only one of them is NULL (records whose minutes are all NULL).  Both sides are aggregated, combining map-side, before they are
     joined, so the join sees one row per student and day on each side.
     """
     lines = lines_with_school_day(_lines(spark, tables_dir).select("file", "line"))
