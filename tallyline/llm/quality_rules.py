@@ -245,25 +245,23 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame, training_rows: int = T
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with the structs ``counts`` and ``verdict`` (``base_failed``, ``kept``).
+    """``docs`` with the structs ``_counts`` and ``_verdict`` (``base_failed``, ``kept``).
 
-    ``docs`` has ``doc_id, text`` and any other columns; columns already named
-    ``counts`` or ``verdict`` are replaced.
+    ``docs`` has ``doc_id, text`` and any other columns.
     """
     rules = learn_from_labels(docs, labels)
-    counts = F.col("counts")
+    counts = F.col("_counts")
     verdict = F.struct(base_failed(counts).alias("base_failed"), decision_expression(rules, counts).alias("kept"))
-    return docs.withColumn("counts", text_statistics(F.col("text"))).withColumn("verdict", verdict)
+    return docs.withColumn("_counts", text_statistics(F.col("text"))).withColumn("_verdict", verdict)
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with their own columns."""
-    plain = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return judge_documents(plain, labels).filter("verdict.kept").select("row.*")
+    return judge_documents(docs, labels).filter("_verdict.kept").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and verdict for every row of ``documents``, learned from ``labels``."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     judged = judge_documents(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return judged.select("doc_id", *[f"counts.{name}" for name in STATISTICS[:5]], "verdict.*")
+    return judged.select("doc_id", *[f"_counts.{name}" for name in STATISTICS[:5]], "_verdict.*")
