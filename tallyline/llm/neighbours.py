@@ -11,9 +11,10 @@ The radius is learned from the same sample: it holds nearly all true neighbours.
 Queries that find too few codes are searched again at twice the radius, up to the
 whole code, so each query gets ``k`` neighbours if there are as many candidates.
 
-The index lies in blocks of about ``BLOCK_ROWS`` vectors, and a task searches one
-block for one group of queries.  It returns at most ``k`` rows a query, so neither
-a dense cluster nor many copies of a vector fill up a task.
+A task holds one group of queries in memory and streams a slice of the index past
+them, keeping the best ``k`` for each, so neither a dense cluster nor many copies
+of a vector fill it up.  With many groups of queries a slice is the whole index;
+with few, the index is divided among ``LEAST_TASKS`` tasks.
 
 Vectors that are NULL, zero, or hold NULL or non-finite components take no part, nor
 do those whose length is not the table's most common one, or rows without an id.
@@ -23,6 +24,7 @@ Rows that repeat an id count once.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,9 +44,10 @@ ROTATION_STEPS = 15
 # Share of true neighbours in the sample that the radius must hold.
 HELD = 0.97
 
-BLOCK_ROWS = 2048
-QUERIES_AT_ONCE = 128
 QUERY_GROUP = 4096
+LEAST_TASKS = 24
+QUERIES_AT_ONCE = 128
+ROWS_AT_ONCE = 2048
 
 FOUND = "query_id bigint, vec_id bigint, score double"
 _DISTANCE = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
@@ -122,20 +125,36 @@ def probe(codes: np.ndarray, queries: np.ndarray, radius: int) -> np.ndarray:
     return found
 
 
-def _search_block(queries: pd.DataFrame, block: pd.DataFrame, coder: Coder, radius: int, k: int) -> pd.DataFrame:
-    parts = []
-    if len(block) and len(queries):
-        x, ids = np.stack(block["vector"]), block["vec_id"].to_numpy()
-        q, query_ids = np.stack(queries["vector"]), queries["vec_id"].to_numpy()
-        codes, query_codes = coder.codes(x), coder.query_codes(q)
-        for start in range(0, len(q), QUERIES_AT_ONCE):
-            found = probe(codes, query_codes[start : start + QUERIES_AT_ONCE], radius)
-            for i, rows in enumerate(found, start):
-                near = np.flatnonzero(rows & (ids != query_ids[i]))
-                scores = _scores(x[near], q[i])
-                best = np.lexsort((ids[near], -scores))[:k]
-                parts.append(pd.DataFrame({"query_id": query_ids[i], "vec_id": ids[near][best], "score": scores[best]}))
-    return pd.concat(parts) if parts else pd.DataFrame(columns=["query_id", "vec_id", "score"])
+class GroupSearch:
+    """The best ``k`` vectors seen so far for each query of a group."""
+
+    def __init__(self, coder: Coder, radius: int, k: int):
+        self.coder, self.radius, self.k = coder, radius, k
+        self.ids, self.vectors, self.best = [], [], []
+
+    def add_query(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self.ids.extend(ids)
+        self.vectors.extend(vectors)
+        self.best.extend((np.empty(0, np.int64), np.empty(0)) for _ in ids)
+
+    def add_rows(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        codes = self.coder.codes(vectors)
+        for start in range(0, len(self.ids), QUERIES_AT_ONCE):
+            queries = np.stack(self.vectors[start : start + QUERIES_AT_ONCE])
+            for i, rows in enumerate(probe(codes, self.coder.query_codes(queries), self.radius), start):
+                near = np.flatnonzero(rows)
+                near = near[ids[near] != self.ids[i]]
+                if len(near):
+                    known_ids, known_scores = self.best[i]
+                    found_ids = np.concatenate([known_ids, ids[near]])
+                    scores = np.concatenate([known_scores, _scores(vectors[near], self.vectors[i])])
+                    order = np.lexsort((found_ids, -scores))[: self.k]
+                    self.best[i] = found_ids[order], scores[order]
+
+    def found(self) -> pd.DataFrame:
+        ids, scores = zip(*self.best) if self.best else ([np.empty(0, np.int64)], [np.empty(0)])
+        queries = np.repeat(np.array(self.ids, np.int64), [len(i) for i in ids] if self.best else 0)
+        return pd.DataFrame({"query_id": queries, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -163,19 +182,31 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = NEIGHBOURS) ->
     sample = rows if n <= SAMPLE_ROWS else rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(n)) < SAMPLE_ROWS)
     coder = learn_coder(np.array([r["vector"] for r in sample.orderBy("vec_id").collect()]), norm, n, k)
 
-    blocks = math.ceil(n / BLOCK_ROWS)
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     open_queries, radius, found = rows.filter(queries), coder.radius, None
     while True:
         groups = max(1, math.ceil(open_queries.count() / QUERY_GROUP))
-        group = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(groups)).cast("int")
-        left = open_queries.withColumn("group", group).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        right = rows.withColumn("block", block).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-
-        def search(q: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-            return _search_block(q, b, coder, radius, k)
-
-        near = left.groupBy("group", "block").cogroup(right.groupBy("group", "block")).applyInPandas(search, FOUND)
+        slices = math.ceil(LEAST_TASKS / groups)
+        dealt = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
+        every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        asked = open_queries.withColumn("group", dealt(groups, 1)).withColumn("slice", every(slices)).withColumn("indexed", F.lit(False))
+        index = rows.withColumn("slice", dealt(slices, 2)).withColumn("group", every(groups)).withColumn("indexed", F.lit(True))
+
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            current, task = None, GroupSearch(coder, radius, k)
+            for batch in batches:
+                for (group, part, indexed), rows in batch.groupby(["group", "slice", "indexed"]):
+                    if (group, part) != current:
+                        yield task.found()
+                        current, task = (group, part), GroupSearch(coder, radius, k)
+                    ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"])
+                    add = task.add_rows if indexed else task.add_query
+                    for start in range(0, len(ids), ROWS_AT_ONCE):
+                        add(ids[start : start + ROWS_AT_ONCE], vectors[start : start + ROWS_AT_ONCE])
+            yield task.found()
+
+        # Within a slice the queries come first.
+        tasks = asked.unionByName(index).repartition(groups * slices, "group", "slice")
+        near = tasks.sortWithinPartitions("group", "slice", "indexed").mapInPandas(search, FOUND)
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         near = materialize(near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k), "neighbours")
         full = near.groupBy("query_id").count().filter(F.col("count") >= min(k, n - 1)).select(F.col("query_id").alias("vec_id"))
