@@ -105,24 +105,21 @@ def learn_coder(sample: np.ndarray, norm: float, rows: int, k: int) -> Coder:
     return Coder(coder.rotations, norm, max(radius, 1))
 
 
-def probe(codes: np.ndarray, queries: np.ndarray, radius: int) -> np.ndarray:
-    """Boolean (queries x codes): which codes lie within ``radius`` of each query.
+def index_substrings(codes: np.ndarray, radius: int) -> np.ndarray:
+    """For every substring and each of its 256 values, the rows within reach as a bitmap."""
+    reach = _DISTANCE <= radius // codes.shape[1]
+    return np.stack([np.packbits(reach[:, column], axis=1) for column in codes.T])
 
-    Every substring's index maps each of its 256 values to the set of rows
-    within reach of the value, as a bitmap.
-    """
-    substrings = codes.shape[1]
-    reach = _DISTANCE <= radius // substrings
-    hits = np.zeros((len(queries), -(-len(codes) // 8)), np.uint8)
-    for j in range(substrings):
-        rows_near_value = np.packbits(reach[:, codes[:, j]], axis=1)
-        hits |= rows_near_value[queries[:, j]]
+
+def probe(index: np.ndarray, codes: np.ndarray, queries: np.ndarray, radius: int) -> np.ndarray:
+    """Boolean (queries x codes): which codes lie within ``radius`` of each query."""
+    hits = np.bitwise_or.reduce([rows[values] for rows, values in zip(index, queries.T)])
     found = np.unpackbits(hits, axis=1, count=len(codes)).view(bool)
     wide, wide_queries = (np.ascontiguousarray(c).view(np.uint64) for c in (codes, queries))
-    for i, rows in enumerate(found):
-        near = np.flatnonzero(rows)
-        rows[near] = np.bitwise_count(wide[near] ^ wide_queries[i]).sum(axis=1) <= radius
-    return found
+    distance = np.zeros(found.shape, np.uint16)
+    for column, values in zip(wide.T, wide_queries.T):
+        distance += np.bitwise_count(column ^ values[:, None])
+    return found & (distance <= radius)
 
 
 class GroupSearch:
@@ -139,9 +136,10 @@ class GroupSearch:
 
     def add_rows(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         codes = self.coder.codes(vectors)
+        index = index_substrings(codes, self.radius)
         for start in range(0, len(self.ids), QUERIES_AT_ONCE):
             queries = np.stack(self.vectors[start : start + QUERIES_AT_ONCE])
-            for i, rows in enumerate(probe(codes, self.coder.query_codes(queries), self.radius), start):
+            for i, rows in enumerate(probe(index, codes, self.coder.query_codes(queries), self.radius), start):
                 near = np.flatnonzero(rows)
                 near = near[ids[near] != self.ids[i]]
                 if len(near):

@@ -12,7 +12,8 @@ def test_probing_finds_every_code_within_the_radius():
     codes[100:] = codes[:400] ^ (rng.random((400, 8)) < 0.3).astype(np.uint8)
     for radius in (1, 4, 9, 30, 64):
         distance = np.bitwise_count(codes[:40, None] ^ codes[None]).sum(axis=2)
-        assert (neighbours.probe(codes, codes[:40], radius) == (distance <= radius)).all()
+        index = neighbours.index_substrings(codes, radius)
+        assert (neighbours.probe(index, codes, codes[:40], radius) == (distance <= radius)).all()
 
 
 def exact(x, ids, query, k):
