@@ -18,6 +18,7 @@ import base64
 import os
 import re
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -36,9 +37,10 @@ FIRST_WINDOW = 16
 REMEMBERED = 300_000
 REMEMBERED_CHARS = 40
 
-# White space (Unicode) followed by other characters; matches never cross from one to the next.
+# Stretches that no match crosses: a word's letters (always a match's end), or anything
+# else up to the next white space, each with the white space (Unicode) before it.
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-STRETCHES = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+STRETCHES = re.compile(rf"[{_WHITE}]*[^\W\d_]+|[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
 IDS = np.dtype("<u4")
 
@@ -58,7 +60,8 @@ class TreeCoder:
         self.known: dict[str, bytes] = {}
 
     def _encode_stretch(self, stretch: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(stretch), IDS).tobytes()
+        found = self.encoding.encode_ordinary(stretch)
+        ids = pack(f"<{len(found)}I", *found)
         if len(stretch) <= REMEMBERED_CHARS:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()

@@ -18,6 +18,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -25,13 +26,16 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.byte_bpe import IDS, REMEMBERED, REMEMBERED_CHARS, STRETCHES
+from tallyline.llm.byte_bpe import IDS, REMEMBERED_CHARS, STRETCHES
 from tallyline.shared import fresh_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_BYTES = 1 << 20
 
+# Encoded stretches of text remembered by a worker.
+REMEMBERED = 600_000
+
 # The dictionary is trained on about this many documents, chosen by a hash of
 # the id, and on the first characters of each.
 SAMPLE_DOCUMENTS = 1000
@@ -57,16 +61,16 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of ``text``; no token spans two of its stretches."""
         stretches = STRETCHES.findall(text)
-        known = self.known
-        new = [s for s in dict.fromkeys(stretches) if s not in known]
-        long = {}
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(dict.fromkeys(stretches))
-            for s, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                (known if len(s) <= REMEMBERED_CHARS else long)[s] = np.array(found.ids, IDS).tobytes()
-        return b"".join([known[s] if s in known else long[s] for s in stretches])
+        ids = list(map(self.known.get, stretches))
+        if None in ids:
+            new = list({s for s, known in zip(stretches, ids) if known is None})
+            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            found = {s: pack(f"<{len(e.ids)}I", *e.ids) for s, e in zip(new, found)}
+            ids = [found[s] if known is None else known for s, known in zip(stretches, ids)]
+            if len(self.known) + len(found) > REMEMBERED:
+                self.known.clear()
+            self.known.update((s, i) for s, i in found.items() if len(s) <= REMEMBERED_CHARS)
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=2)
@@ -102,7 +106,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     digest = hashlib.sha256(dictionary).hexdigest()
     end = np.array([end_id], IDS).tobytes()
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer_file)
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         before = size = 0
@@ -129,7 +133,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
             yield block()
 
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    blocks = ordered.mapInPandas(pack, BLOCKS).withColumn("part", F.spark_partition_id())
+    blocks = ordered.mapInPandas(pack_documents, BLOCKS).withColumn("part", F.spark_partition_id())
     blocks.write.parquet(f"{folder}/blocks")
     spark.createDataFrame([(digest, bytearray(dictionary))], "sha256 string, dictionary binary").write.parquet(f"{folder}/dictionary")
 
