@@ -81,6 +81,15 @@ def measure_value(line: Column | str, dtype: str = "double") -> Column:
     return measure_text(line).cast(dtype)
 
 
+def checked_measure(line: Column | str) -> Column:
+    """Field 2 as a double; reading it fails on a malformed line.
+
+    Unlike the guard, which is a filter that Spark may run before a join, this
+    checks only the lines whose measures are used.
+    """
+    return F.when(well_formed_guard(line), measure_value(line))
+
+
 def finite_guard(value: Column | str, what: str) -> Column:
     """``value`` unchanged when finite or NULL; raises on NaN or an infinity."""
     value = _col(value)

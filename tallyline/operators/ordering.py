@@ -24,12 +24,12 @@ def number_groups_in_order(tagged: DataFrame, group: Sequence[str], pos: str = "
     ``tagged`` carries ``_rid``, a row id that is consecutive within each
     group (as ``monotonically_increasing_id`` is within one task's slice of
     rows), and must be deterministic on re-read (a written table or files).
-    The offsets table has one row per group and is broadcast.
+    The offsets table has one row per group.
     """
     stats = tagged.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     before = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(*group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    numbered = tagged.join(F.broadcast(offsets), list(group))
+    numbered = tagged.join(offsets, list(group))
     position = (F.col("_before") + F.col("_rid") - F.col("_first") + F.lit(1)).cast("bigint")
     return numbered.withColumn(pos, position).drop("_before", "_first", "_rid", *group)
 

@@ -13,17 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.fields import WELL_FORMED_LINE_PATTERN, line_problem, measure_value, well_formed_guard
+from tallyline.functions.fields import (
+    WELL_FORMED_LINE_PATTERN,
+    checked_measure,
+    key_field,
+    line_problem,
+    measure_value,
+    well_formed_guard,
+)
 from tallyline.functions.float_text import float32_text_col
 from tallyline.operators.aggregates import avg_by_key, truncated_total
 from tallyline.operators.float32_folds import float32_sums, float32_running_totals
 from tallyline.operators.parse import lines_with_class, lines_with_school_day, parse_tsv_measures
-from tallyline.operators.report import REPORT_ORDER, TOTAL_KEY, lateness_report
+from tallyline.operators.report import REPORT_ORDER, TOTAL_KEY, append_total_row, lateness_report
 from tallyline.plans import read_table
 from tallyline.shared import materialize
 from tallyline.sources.text import (
     key_value_lines,
     read_lines_with_position,
+    refuse_existing,
     scan_text_lines,
     union_daily_files,
     write_ordered_lines,
@@ -170,12 +178,14 @@ def lateness_report_job(spark: SparkSession, input_dir: str, output_dir: str) ->
     writes the report as text into the new folder ``output_dir`` and returns
     it.  A malformed line anywhere fails the job and no output folder is made.
     """
+    refuse_existing(spark, output_dir)
     report = lateness_report(scan_text_lines(spark, input_dir))
     return write_report(report, output_dir).select("key", "mean", "is_total")
 
 
 def lateness_report_text_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """``pos, line``: the text the lateness report writes, read back from ``output_dir``."""
+    refuse_existing(spark, output_dir)
     report = lateness_report(scan_text_lines(spark, input_dir))
     write_report(report, output_dir)
     return read_lines_with_position(spark, output_dir)
@@ -227,9 +237,15 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def report_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``key, mean, is_total``: the report with each file counted once, from its latest delivery."""
-    lines = _lines(spark, tables_dir).select("file", "ingested_at", "line_no", "line")
-    return lateness_report(latest_deliveries(lines))
+    """``key, mean, is_total``: the report with each file counted once, from its latest delivery.
+
+    Malformed lines of replaced deliveries do no harm; one in a latest delivery
+    fails the job.  Only the two fields that the report needs are shuffled.
+    """
+    fields = F.substring_index("line", "\t", 2).alias("line")
+    kept = latest_deliveries(_lines(spark, tables_dir).select("file", "ingested_at", "line_no", fields))
+    measures = kept.select(key_field("line").alias("key"), checked_measure("line").alias("value"))
+    return append_total_row(avg_by_key(measures))
 
 
 def records_vs_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,19 +326,24 @@ def file_total_job(spark: SparkSession, path: str, single_precision: bool = True
 def float32_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``key, mean FLOAT, is_total, text``: the report with single-precision arithmetic.
 
-    Per key, measures (rounded to float32) are summed in float32 in file,
-    ``ingested_at``, ``line_no`` order and divided by the line count in float32,
-    which reproduces a single-precision report digit for digit.  The total
-    row is the float32 rounding of the exact mean of those key means.
+    Per key and class, measures (rounded to float32) are summed in float32 in
+    file, ``ingested_at``, ``line_no`` order; the class sums are added in float32
+    and divided by the line count.  For a student of one class this reproduces a
+    single-precision report digit for digit, and an id found in every class is
+    summed by many tasks.  The total row is the float32 rounding of the exact
+    mean of the key means, not a single-precision running sum over all keys.
     ``text`` is the mean as the report prints it.
     """
     lines = _lines(spark, tables_dir).filter(well_formed_guard("line"))
+    in_class = F.concat(key_field("line"), F.lit("\t"), F.substring_index("file", "/", 1))
     measures = lines.select(
-        F.substring_index("line", "\t", 1).alias("key"),
-        "file", "ingested_at", "line_no",
-        measure_value("line", "float").alias("m"),
+        in_class.alias("in_class"), "file", "ingested_at", "line_no", measure_value("line", "float").alias("m")
+    )
+    class_sums = float32_sums(measures, "in_class", "m", ["file", "ingested_at", "line_no"])
+    parts = F.sort_array(F.collect_list(F.struct("in_class", "sum")))
+    sums = class_sums.groupBy(key_field("in_class").alias("key")).agg(
+        F.aggregate(parts, F.lit(0).cast("float"), lambda total, part: total + part["sum"]).alias("sum"), F.sum("n").alias("n")
     )
-    sums = float32_sums(measures, "key", "m", ["file", "ingested_at", "line_no"])
     # One row per key, written once: the key rows and the total row both read it,
     # so the Python fold runs a single time.
     means = materialize(

@@ -19,7 +19,7 @@ from tallyline.operators.aggregates import (
     truncated_total,
 )
 from tallyline.operators.ordering import sort_by_text_key
-from tallyline.operators.report import append_total_row
+from tallyline.operators.report import append_total_row, order_report
 from tallyline.plans import read_table
 from tallyline.shared import fresh_path
 from tallyline.sources.text import read_key_value_text, write_key_value_text
@@ -105,8 +105,8 @@ def students_in_byte_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def student_means_with_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``key, mean, is_total``: per-student means, then the mean-of-means total row."""
-    return append_total_row(mean_late_per_student(spark, tables_dir))
+    """``key, mean, is_total``: per-student means in key order, then the mean-of-means total row."""
+    return order_report(append_total_row(mean_late_per_student(spark, tables_dir)))
 
 
 def records_per_student_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

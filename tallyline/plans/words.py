@@ -8,12 +8,13 @@ stripped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallyline.operators.tokenize import tokenize_words, word_count
 from tallyline.plans import read_table
 from tallyline.shared import materialize
-from tallyline.sources.text import key_value_lines, scan_text_lines, write_ordered_lines
+from tallyline.sources.text import key_value_lines, refuse_existing, scan_text_lines, write_ordered_lines
 
 # Equivalent SQL (DuckDB dialect) over the table text_lines; the tests compare
 # the jobs with it.
@@ -28,6 +29,18 @@ FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text
 GROUP BY word
 """
 
+FILE_KEYWORDS_SQL = r"""
+WITH w AS (
+  SELECT file, word, count(*) AS n
+  FROM (SELECT file, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines) GROUP BY ALL
+), s AS (
+  SELECT *, n * ln((SELECT count(DISTINCT file) FROM text_lines) / n_files) AS score
+  FROM (SELECT *, count(*) OVER (PARTITION BY word) AS n_files FROM w)
+)
+SELECT file, row_number() OVER (PARTITION BY file ORDER BY round(score, 9) DESC, encode(word)) AS pos, word, n, n_files, score
+FROM s QUALIFY pos <= 10
+"""
+
 TEXT_LINES_SQL = "SELECT line FROM text_lines"
 
 
@@ -37,6 +50,7 @@ def word_count_job(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     Writes ``word<TAB>n`` lines, ordered by the word's bytes across part
     files, into the new folder ``output_dir``, and returns the counts.
     """
+    refuse_existing(spark, output_dir)
     counts = word_count(scan_text_lines(spark, input_dir))
     table = materialize(key_value_lines(counts, "word", "n", order=["word", "n"]), "word-counts")
     write_ordered_lines(table, output_dir, ["word"])
@@ -52,3 +66,21 @@ def token_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file, line_no, pos, word``: one row per token occurrence in ``text_lines``."""
     lines = read_table(spark, tables_dir, "text_lines")
     return tokenize_words(lines, "line", keep=["file", "line_no"])
+
+
+def file_keywords(spark: SparkSession, tables_dir: str, most: int = 10) -> DataFrame:
+    """``file, pos, word, n, n_files, score``: the words that set each file most apart from the others.
+
+    ``score`` is the word's count in the file times the log of how rare it is
+    among files.  Scores closer than rounding errors are equal; equal scores
+    follow the words' byte order.
+    """
+    lines = read_table(spark, tables_dir, "text_lines")
+    files = lines.agg(F.count_distinct("file")).first()[0]
+    words = tokenize_words(lines, "line", keep=["file"]).groupBy("file", "word").agg(F.count(F.lit(1)).alias("n"))
+    words = materialize(words, "file-words")
+    spread = materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")), "word-files")
+    scored = words.join(spread, "word").withColumn("score", F.col("n") * F.log(F.lit(files) / F.col("n_files")))
+    order = Window.partitionBy("file").orderBy(F.round("score", 9).desc(), "word")
+    ranked = scored.withColumn("pos", F.row_number().over(order)).filter(F.col("pos") <= most)
+    return ranked.select("file", F.col("pos").cast("bigint"), "word", "n", "n_files", "score")

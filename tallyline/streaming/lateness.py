@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.operators.parse import parse_tsv_measures
 from tallyline.operators.report import append_total_row
+from tallyline.shared import fresh_path
+from tallyline.sources.tables import stream_table
 from tallyline.streaming.changes import current_values, start_update_query
 
 CHANGES_SCHEMA = "key string, sum double, n bigint"
@@ -44,3 +46,11 @@ def current_lateness_report(spark: SparkSession, changes_dir: str) -> DataFrame:
     latest = current_values(spark, changes_dir, CHANGES_SCHEMA, KEYS, VALUES)
     means = latest.select("key", (F.col("sum") / F.col("n")).alias("mean"))
     return append_total_row(means)
+
+
+def stream_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report after streaming everything that ``late_lines`` holds so far."""
+    changes = fresh_path(spark, "report-changes")
+    lines = stream_table(spark, tables_dir, "late_lines")
+    start_lateness_report(lines, changes, fresh_path(spark, "report-checkpoint")).awaitTermination()
+    return current_lateness_report(spark, changes)

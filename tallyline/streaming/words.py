@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.tokens import tokens
+from tallyline.shared import fresh_path
+from tallyline.sources.tables import stream_table
 from tallyline.streaming.changes import current_values, start_update_query
 
 CHANGES_SCHEMA = "word string, n bigint"
@@ -33,3 +35,11 @@ def start_word_count(
 def current_word_counts(spark: SparkSession, changes_dir: str) -> DataFrame:
     """``word, n``: counts as of the last published batch."""
     return current_values(spark, changes_dir, CHANGES_SCHEMA, KEYS, VALUES)
+
+
+def stream_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counts after streaming everything that ``text_lines`` holds so far."""
+    changes = fresh_path(spark, "word-changes")
+    lines = stream_table(spark, tables_dir, "text_lines")
+    start_word_count(lines, changes, fresh_path(spark, "word-checkpoint")).awaitTermination()
+    return current_word_counts(spark, changes)

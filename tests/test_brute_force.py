@@ -40,10 +40,19 @@ def test_float32_total_per_file_line_by_line(spark, tables_dir):
 
 
 def test_float32_report_line_by_line(spark, tables_dir):
-    sums, counts = defaultdict(float), defaultdict(int)
-    for _, key, text in ordered_measures(tables_dir, "key, file, ingested_at, line_no"):
-        sums[key] = f32(sums[key] + f32(float(text)))
+    running, by_class, counts = defaultdict(float), defaultdict(lambda: defaultdict(float)), defaultdict(int)
+    for file, key, text in ordered_measures(tables_dir, "key, file, ingested_at, line_no"):
+        running[key] = f32(running[key] + f32(float(text)))
+        classes = by_class[key]
+        classes[file.split("/")[0]] = f32(classes[file.split("/")[0]] + f32(float(text)))
         counts[key] += 1
+    sums = {}
+    for key, classes in by_class.items():
+        sums[key] = 0.0
+        for name in sorted(classes):
+            sums[key] = f32(sums[key] + classes[name])
+        # A student of one class has the plain running sum over all lines.
+        assert len(classes) > 1 or sums[key] == running[key]
     means = {k: f32(sums[k] / f32(float(counts[k]))) for k in sums}
     rows = lateness.float32_report(spark, tables_dir).collect()
     got = {r.key: (r.mean, r.text) for r in rows if not r.is_total}

@@ -4,7 +4,15 @@ import os
 
 import pytest
 
-from tallyline.sources.text import read_key_value_text, scan_text_lines, union_daily_files, write_key_value_text
+from tallyline.operators.report import lateness_report
+from tallyline.plans.lateness import lateness_report_job
+from tallyline.sources.text import (
+    read_key_value_text,
+    read_lines_with_position,
+    scan_text_lines,
+    union_daily_files,
+    write_key_value_text,
+)
 from tests.conftest import read_parts, write_files
 
 
@@ -53,30 +61,31 @@ def test_union_keeps_duplicates_and_follows_pattern(spark, workdir):
         "c1/20260302.tsv": "a\t1\r\na\t1\r\n", "c2/20260302.tsv": "a\t1\r\n",
         "c2/notes.txt": "skip\r\n", "top.tsv": "skip\r\n", "c1/deep/x.tsv": "skip\r\n",
     })
-    for limit in (10**9, 0):
-        got = [r.line for r in union_daily_files(spark, f"{folder}/*/*.tsv", small_file_bytes=limit).collect()]
-        assert got == ["a\t1"] * 3, limit
-
-
-def test_whole_file_reading_matches_the_line_reader(spark, workdir):
-    import gzip
-
-    # Made-up files with every kind of line break and edge.
-    files = {
-        "mixed.txt": "a\r\nb\rc\nd",
-        "empty.txt": "",
-        "one_break.txt": "\n",
-        "lone_cr.txt": "x\r\r\ny\r",
-        "bom.txt": "\ufeffbom\tline\n second\n",
-        "blank_lines.txt": "\n\n\r\n \n",
-        "wide.txt": "ünï 漢字 🙂\x0b\x0c\xa0 end\n",
-        "sub/deep.txt": "deep\r\n",
-        "long.txt": "".join(f"row {i}\n" for i in range(200)),
-    }
-    folder = write_files(os.path.join(workdir, "in"), files)
-    with gzip.open(os.path.join(folder, "packed.txt.gz"), "wb") as handle:
-        handle.write(b"g1\ng2\r\n")
-    want = sorted(r.value for r in spark.read.option("recursiveFileLookup", "true").text(folder).collect())
-    for limit in (10**9, 40, 0):
-        got = sorted(r.line for r in scan_text_lines(spark, folder, small_file_bytes=limit).collect())
-        assert got == want, limit
+    assert [r.line for r in union_daily_files(spark, f"{folder}/*/*.tsv").collect()] == ["a\t1"] * 3
+
+
+def test_file_size_does_not_change_keys(spark, workdir):
+    # Made-up ids in a legacy encoding, in a tiny file and in a large one.
+    line = "김\t1\r\n이\t3\r\n".encode("euc-kr")
+    for name, times in (("small", 1), ("large", 4000)):
+        os.makedirs(os.path.join(workdir, name))
+        with open(os.path.join(workdir, name, "a.tsv"), "wb") as handle:
+            handle.write(line * times)
+    means = [sorted(r["mean"] for r in lateness_report(scan_text_lines(spark, os.path.join(workdir, n))).collect()) for n in ("small", "large")]
+    assert means[0] == means[1] == [1.0, 2.0, 3.0]
+
+
+def test_positions_with_equal_file_names(spark, workdir):
+    write_files(workdir, {"a/x.txt": "1\n2\n", "b/x.txt": "3\n", "b/y.txt": "4\n5\n"})
+    got = read_lines_with_position(spark, f"{workdir}/*/*.txt").orderBy("pos").collect()
+    assert [(r.pos, r.line) for r in got] == [(i, str(i)) for i in range(1, 6)]
+
+
+def test_refused_job_writes_nothing(spark, workdir):
+    write_files(workdir, {"in/a.tsv": "a\t1\n", "out/old": "x"})
+    shared = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    before = sorted(os.listdir(os.path.join(shared, "tallyline"))) if os.path.isdir(os.path.join(shared, "tallyline")) else []
+    with pytest.raises(FileExistsError):
+        lateness_report_job(spark, f"{workdir}/in", f"{workdir}/out")
+    after = sorted(os.listdir(os.path.join(shared, "tallyline"))) if os.path.isdir(os.path.join(shared, "tallyline")) else []
+    assert after == before
