@@ -15,6 +15,7 @@ counts as empty and has no tokens.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 from functools import lru_cache
@@ -25,7 +26,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -34,7 +35,7 @@ LEAF_CHARS = 1 << 14
 FIRST_WINDOW = 16
 
 # Encoded stretches of text remembered by a worker, and the longest of them.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 REMEMBERED_CHARS = 40
 
 # Stretches that no match crosses: a word's letters (always a match's end), or anything
@@ -117,12 +118,17 @@ def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
 
 
 def encoded(text: Column, ranks_file: bytes) -> Column:
-    """A binary column with the ids of a text column."""
+    """A struct column: the ``ids`` of a text column, and ``decoded_sha256`` of what they decode to.
 
-    @F.pandas_udf(BinaryType())
-    def encode(texts: pd.Series) -> pd.Series:
+    One function does both, so that a task needs a single Python worker.
+    """
+
+    @F.pandas_udf(StructType([StructField("ids", BinaryType()), StructField("decoded_sha256", StringType())]))
+    def encode(texts: pd.Series) -> pd.DataFrame:
         coder = _coder(ranks_file)
-        return pd.Series([coder.encode(t or "") for t in texts], dtype=object)
+        ids = [coder.encode(t or "") for t in texts]
+        digests = [hashlib.sha256(coder.decode(i)).hexdigest() for i in ids]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded_sha256": pd.Series(digests, dtype=object)})
 
     return encode.asNondeterministic()(text)
 
@@ -140,10 +146,9 @@ def decoded(ids: Column, ranks_file: bytes) -> Column:
 
 def encode_documents(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     """``doc_id, n_tokens, ids, ids_sha256, decoded_sha256`` for every row of ``docs``."""
-    rows = docs.select("doc_id", encoded(F.col("text"), ranks_file).alias("ids"))
+    rows = docs.select("doc_id", encoded(F.col("text"), ranks_file).alias("tokens")).select("doc_id", "tokens.*")
     size = (F.octet_length("ids") / IDS.itemsize).cast("bigint")
-    digest = F.sha2(decoded(F.col("ids"), ranks_file), 256)
-    return rows.select("doc_id", size.alias("n_tokens"), "ids", F.sha2("ids", 256).alias("ids_sha256"), digest.alias("decoded_sha256"))
+    return rows.select("doc_id", size.alias("n_tokens"), "ids", F.sha2("ids", 256).alias("ids_sha256"), "decoded_sha256")
 
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:

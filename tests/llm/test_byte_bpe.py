@@ -45,4 +45,6 @@ def test_documents(spark):
     assert found[2].n_tokens == found[None].n_tokens == 0 and found[2].ids_sha256 == found[None].decoded_sha256 == empty
     assert found[1].decoded_sha256 == hashlib.sha256(rows[0][1].encode()).hexdigest()
     assert found[1].ids_sha256 == hashlib.sha256(found[1].ids).hexdigest() and len(found[1].ids) == 4 * found[1].n_tokens
+    texts = out.select(byte_bpe.decoded(out["ids"], byte_bpe.read_ranks()).cast("string").alias("text")).collect()
+    assert [r.text for r in texts] == [t or "" for _, t, _ in rows]
     assert out.count() == 4 and byte_bpe.encode_documents(docs.limit(0), byte_bpe.read_ranks()).count() == 0
