@@ -256,8 +256,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with their own columns."""
-    return judge_documents(docs, labels).filter("_verdict.kept").select(docs.columns)
+    """The rows of ``docs`` that pass, with their own columns, whatever their names."""
+    plain = docs.toDF(*[name if name in ("doc_id", "text") else f"column_{i}" for i, name in enumerate(docs.columns)])
+    return judge_documents(plain, labels).filter("_verdict.kept").select(plain.columns).toDF(*docs.columns)
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

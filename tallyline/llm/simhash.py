@@ -109,27 +109,40 @@ def link_fingerprints(codes: DataFrame) -> DataFrame:
     return met.filter(_distance("centre", "fp") <= MAX_BITS).select(F.col("centre").alias("a"), F.col("fp").alias("b")).distinct()
 
 
+def _row_key() -> Column:
+    """A digest of a row's id and text, the same for exact repeats only; never NULL."""
+    return F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce(F.concat(F.lit(":"), "text"), F.lit(""))))
+
+
+def _group_rows(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, fp`` of every row, and for every ``fp`` the ``first`` row of its group.
+
+    ``first`` has the ``doc_id`` and ``key`` of the row with the smallest id, one without an id coming last.
+    """
+    prints = docs.select("doc_id", _row_key().alias("key"), _fingerprints(F.col("text").cast("binary"), F.lit(shingle_words)).alias("fp"))
+    prints = materialize(prints, "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    codes = materialize(prints.groupBy("fp").agg(F.min(row).alias("first")), "codes")
+    groups = smallest_reachable(link_fingerprints(codes.select("fp")), codes.select(F.col("fp").alias("node"), F.col("first").alias("value")))
+    firsts = codes.join(groups.withColumnRenamed("node", "fp"), "fp", "left")
+    return prints.select("doc_id", "fp"), materialize(firsts.select("fp", F.coalesce("smallest", "first").alias("first")), "groups")
+
+
 def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, fp, component_id`` for every row of ``docs`` (``doc_id, text``)."""
-    text = F.col("text").cast("binary")
-    prints = materialize(docs.select("doc_id", _fingerprints(text, F.lit(shingle_words)).alias("fp")), "fingerprints")
-    codes = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "codes")
-    groups = smallest_reachable(link_fingerprints(codes.select("fp")), codes.select(F.col("fp").alias("node"), F.col("first_id").alias("value")))
-    found = codes.join(groups.withColumnRenamed("node", "fp"), "fp", "left")
-    found = materialize(found.select("fp", F.coalesce("smallest", "first_id").alias("component_id")), "groups")
-    return prints.join(found, "fp").select("doc_id", "fp", "component_id")
+    prints, firsts = _group_rows(docs, shingle_words)
+    return prints.join(firsts, "fp").select("doc_id", "fp", F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row of ``docs`` for each group: that with the smallest ``doc_id``.
 
-    Rows that repeat a ``doc_id`` are one document and give one row.  Rows
-    without an id cannot be told apart and all stay.
+    Rows count by their text, not their id: different texts under one id both
+    stay, and rows without an id are grouped like any others.
     """
-    groups = group_near_duplicates(docs.filter("doc_id IS NOT NULL"), shingle_words)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    unique = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return unique.unionByName(docs.filter("doc_id IS NULL"))
+    firsts = _group_rows(docs, shingle_words)[1].select("first.key").distinct()
+    rows = docs.select(_row_key().alias("key"), F.struct("*").alias("row"))
+    return rows.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -50,8 +50,9 @@ def test_verdicts_on_labelled_documents(spark):
 
 def test_odd_rows(spark):
     text = "one two three four five six seven eight nine ten"
-    docs = spark.createDataFrame([(1, text, 1), (1, text, 1), (None, text, 1), (2, None, 1), (3, "", 1)], "doc_id long, text string, counts int")
+    docs = spark.createDataFrame([(1, text, 1), (1, text, 1), (None, text, 1), (2, None, 1), (3, "", 1)], "doc_id long, text string, _counts int")
+    docs = docs.withColumn("a.b", docs["_counts"])
     labels = spark.createDataFrame([(1, None), (None, 1), (7, 0)], "doc_id long, quality int")
     kept = rules.keep_good_documents(docs, labels)
-    assert kept.columns == docs.columns and [r.text for r in kept.collect()] == [text] * 3
+    assert kept.columns == docs.columns and [tuple(r)[1:] for r in kept.collect()] == [(text, 1, 1)] * 3
     assert rules.keep_good_documents(docs.limit(0), labels.limit(0)).count() == 0

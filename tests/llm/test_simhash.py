@@ -67,9 +67,19 @@ def test_groups_of_odd_rows(spark):
         found[r.doc_id].add(r.component_id)
     assert found[0] == found[1] == {0} and found[3] == found[5] == found[2] == {2}
     assert found[None] == {0, None}
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(i, t) for i, t in enumerate(TEXTS)]
+    rows += [(3, None), (7, "a different text under an id in use"), (None, "a b c d"), (None, "nothing else like it"), (None, "nothing else like it")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for name in ("key", "row", "fp", "a.b"):
+        docs = docs.withColumn(name, F.lit("clash"))
+    groups = slow_groups({i: slow_fingerprint(t) for i, (_, t) in enumerate(rows)})
     kept = simhash.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted({i for g in found if g is not None for i in found[g]})
+    firsts = [min((rows[j] for j in groups if groups[j] == g), key=lambda r: (r[0] is None, r[0] or 0)) for g in set(groups.values())]
+    assert sorted(str(r[:2]) for r in kept.collect()) == sorted(map(str, firsts))
 
 
 def test_empty_table(spark):
