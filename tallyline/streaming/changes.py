@@ -9,10 +9,14 @@ Layout under the changes folder:
   ``snapshot_every`` batches; it starts epoch ``n``.
 - ``epochs/<n>``: a one-row marker written after snapshot ``n`` is complete.
 
-A reader finds the latest epoch from the markers and reads only that epoch:
-its snapshot and the change sets after it.  Both the files it lists and the
-rows it scans stay bounded however long the stream has run.  A batch that is
-replayed after a failure rewrites exactly the paths it wrote before.
+A reader finds the latest epoch from the markers' names and reads only that
+epoch: its snapshot and the change sets after it.  A batch that is replayed
+after a failure rewrites exactly the paths it wrote before.
+
+A running query keeps its last two epochs and removes those it wrote before
+them, so storage stays bounded however long it runs.  A reader must finish before
+the second snapshot after it started.  Epochs of earlier runs are left alone: each
+restart leaves at most three behind, which may be deleted by hand.
 """
 
 from __future__ import annotations
@@ -23,6 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+# The latest epoch, and the one that a replay of its first batch goes back to.
+KEPT_EPOCHS = 2
+
 
 def _epoch_dir(root: str, epoch: int) -> str:
     return f"{root}/epoch={epoch}"
@@ -31,10 +38,14 @@ def _epoch_dir(root: str, epoch: int) -> str:
 def latest_epoch(spark: SparkSession, root: str, before: int | None = None) -> int:
     """The latest completed snapshot (strictly before batch ``before`` when given), 0 when none."""
     marks = spark.read.schema("epoch bigint").option("recursiveFileLookup", "true").parquet(f"{root}/epochs")
-    if before is not None:
-        marks = marks.filter(F.col("epoch") < before)
-    latest = marks.agg(F.max("epoch")).first()[0]
-    return 0 if latest is None else int(latest)
+    epochs = {int(path.split("/")[-2]) for path in marks.inputFiles()}
+    return max((epoch for epoch in epochs if before is None or epoch < before), default=0)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder through the file system that it lies on."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def _latest(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -79,6 +90,7 @@ def publish_changes(
     # Batches of one query run arrive in order, so the epoch is read from the
     # markers once per run and then followed as snapshots are written.
     known: dict[str, int] = {}
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -96,6 +108,12 @@ def publish_changes(
         marker = spark.createDataFrame([(batch_id,)], "epoch bigint")
         marker.write.mode("overwrite").parquet(f"{changes_dir}/epochs/{batch_id}")
         known["epoch"] = batch_id
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > KEPT_EPOCHS:
+            retired = written.pop(0)
+            _remove(spark, f"{changes_dir}/epochs/{retired}")
+            _remove(spark, _epoch_dir(changes_dir, retired))
 
     return write
 

@@ -130,14 +130,16 @@ def test_replayed_batches_do_not_double_count(spark, workdir):
     changes = os.path.join(workdir, "changes")
     prepare_changes_dir(spark, changes, schema)
     write = publish_changes(changes, schema, ["word"], ["n"], snapshot_every=2)
-    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1), ("b", 5)], [("a", 4)], [("d", 7)]]
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1), ("b", 5)], [("a", 4)], [("d", 7)], [("b", 6)], [("e", 1)]]
     for batch_id, rows in enumerate(batches):
         df = spark.createDataFrame(rows, schema)
         write(df, batch_id)
         write(df, batch_id)  # the same batch again, as after a failure
     got = {r.word: r.n for r in current_values(spark, changes, schema, ["word"], ["n"]).collect()}
-    assert got == {"a": 4, "b": 5, "c": 1, "d": 7}
-    assert sorted(os.listdir(os.path.join(changes, "epochs"))) == ["0", "2", "4"]
+    assert got == {"a": 4, "b": 6, "c": 1, "d": 7, "e": 1}
+    # The epoch that batch 2 started is retired once two later ones exist.
+    assert sorted(os.listdir(os.path.join(changes, "epochs"))) == ["0", "4", "6"]
+    assert sorted(n for n in os.listdir(changes) if n.startswith("epoch=")) == ["epoch=0", "epoch=4", "epoch=6"]
 
 
 def test_report_from_landing_files_of_both_kinds(spark, workdir):
