@@ -7,9 +7,11 @@ most r bits, one of their m substrings differs in at most r // m; probing every
 substring's index that far therefore finds every code within r.  Those codes are
 compared in full, and the vectors behind them are ranked by their inner product.
 
-The radius is learned from the same sample: it holds nearly all true neighbours.
-Queries that find too few codes are searched again at twice the radius, up to the
-whole code, so each query gets ``k`` neighbours if there are as many candidates.
+Each query has a radius of its own.  It starts at the whole code, so each query gets
+``k`` neighbours if there are as many candidates.  Once ``k`` are known, only vectors
+at a smaller angle than the last of them can still matter, and the radius shrinks to
+the distance that the codes of nearly all such vectors keep.  How far distances stray
+from what the angle suggests is learned from the same sample.
 
 A task holds one group of queries in memory and streams a slice of the index past
 them, keeping the best ``k`` for each, so neither a dense cluster nor many copies
@@ -41,7 +43,7 @@ CODE_BITS = 256
 SAMPLE_ROWS = 4096
 SAMPLE_QUERIES = 256
 ROTATION_STEPS = 15
-# Share of true neighbours in the sample that the radius must hold.
+# Share of near vectors in the sample that a radius taken from their angle must hold.
 HELD = 0.97
 
 QUERY_GROUP = 4096
@@ -55,11 +57,14 @@ _DISTANCE = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange
 
 @dataclass(frozen=True)
 class Coder:
-    """Learned rotations, and the largest norm, which turns inner products into angles."""
+    """Learned rotations, and the largest norm, which turns inner products into angles.
+
+    ``margin`` is how many standard deviations a distance may lie above its expected value.
+    """
 
     rotations: np.ndarray
     norm: float
-    radius: int = 0
+    margin: float = 0.0
 
     def codes(self, x: np.ndarray) -> np.ndarray:
         """One row of code bytes per vector of the index."""
@@ -69,6 +74,17 @@ class Coder:
     def query_codes(self, x: np.ndarray) -> np.ndarray:
         return self._signs(np.column_stack([x, np.zeros(len(x))]))
 
+    def expected(self, scores: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Mean and standard deviation of the code distance at these inner products with ``query``."""
+        cosines = scores / (self.norm * math.sqrt((query * query).sum()))
+        share = np.arccos(np.clip(cosines, -1, 1)) / math.pi
+        return CODE_BITS * share, np.sqrt(np.maximum(CODE_BITS * share * (1 - share), 1))
+
+    def radius(self, score: float, query: np.ndarray) -> int:
+        """The distance within which vectors of at least this inner product have their codes."""
+        mean, deviation = self.expected(score, query)
+        return int(np.clip(math.ceil(mean + self.margin * deviation), 1, CODE_BITS))
+
     def _signs(self, x: np.ndarray) -> np.ndarray:
         return np.packbits(x @ self.rotations > 0, axis=1)
 
@@ -88,21 +104,21 @@ def _scores(x: np.ndarray, query: np.ndarray) -> np.ndarray:
     return (x * query).sum(axis=1)
 
 
-def learn_coder(sample: np.ndarray, norm: float, rows: int, k: int) -> Coder:
-    """Rotations and radius for an index of ``rows`` vectors."""
+def learn_coder(sample: np.ndarray, norm: float, k: int) -> Coder:
+    """Rotations, and the margin that holds nearly all of the sample's near vectors."""
     wide = np.column_stack([sample, np.sqrt(np.maximum(norm**2 - (sample * sample).sum(axis=1), 0))])
     turns = [_rotation(wide, seed) for seed in range(math.ceil(CODE_BITS / wide.shape[1]))]
     coder = Coder(np.column_stack(turns)[:, :CODE_BITS], norm)
-    # The k nearest of all rows are about this many of the sample's.
-    near = min(len(sample) - 1, max(1, round(k * len(sample) / rows)))
-    queries, codes, distances = sample[:SAMPLE_QUERIES], coder.codes(sample), []
-    for i, (query, code) in enumerate(zip(queries, coder.query_codes(queries))):
-        scores = _scores(sample, query)
+    codes, strays = coder.codes(sample), [np.zeros(1)]
+    # Ids may follow the vectors' clusters, so the queries come from all over the sample.
+    for i in np.random.default_rng(0).permutation(len(sample))[:SAMPLE_QUERIES]:
+        scores = _scores(sample, sample[i])
         scores[i] = -np.inf
-        best = np.argsort(-scores)[:near]
-        distances.append(_DISTANCE[codes[best], code].sum(axis=1))
-    radius = int(np.quantile(np.concatenate(distances), HELD)) if near else CODE_BITS
-    return Coder(coder.rotations, norm, max(radius, 1))
+        best = np.argsort(-scores)[: min(k, len(sample) - 1)]
+        mean, deviation = coder.expected(scores[best], sample[i])
+        distances = _DISTANCE[codes[best], coder.query_codes(sample[i : i + 1])].sum(axis=1)
+        strays.append((distances - mean) / deviation)
+    return Coder(coder.rotations, norm, float(np.quantile(np.concatenate(strays), HELD)))
 
 
 def index_substrings(codes: np.ndarray, radius: int) -> np.ndarray:
@@ -111,8 +127,11 @@ def index_substrings(codes: np.ndarray, radius: int) -> np.ndarray:
     return np.stack([np.packbits(reach[:, column], axis=1) for column in codes.T])
 
 
-def probe(index: np.ndarray, codes: np.ndarray, queries: np.ndarray, radius: int) -> np.ndarray:
-    """Boolean (queries x codes): which codes lie within ``radius`` of each query."""
+def probe(index: np.ndarray, codes: np.ndarray, queries: np.ndarray, radius: int | np.ndarray) -> np.ndarray:
+    """Boolean (queries x codes): which codes lie within ``radius`` of each query.
+
+    ``radius`` may be a column with one radius per query, none above that of the index.
+    """
     hits = np.bitwise_or.reduce([rows[values] for rows, values in zip(index, queries.T)])
     found = np.unpackbits(hits, axis=1, count=len(codes)).view(bool)
     wide, wide_queries = (np.ascontiguousarray(c).view(np.uint64) for c in (codes, queries))
@@ -125,29 +144,37 @@ def probe(index: np.ndarray, codes: np.ndarray, queries: np.ndarray, radius: int
 class GroupSearch:
     """The best ``k`` vectors seen so far for each query of a group."""
 
-    def __init__(self, coder: Coder, radius: int, k: int):
-        self.coder, self.radius, self.k = coder, radius, k
-        self.ids, self.vectors, self.best = [], [], []
+    def __init__(self, coder: Coder, k: int):
+        self.coder, self.k = coder, k
+        self.ids, self.vectors, self.best, self.radii = [], [], [], []
 
     def add_query(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids.extend(ids)
         self.vectors.extend(vectors)
         self.best.extend((np.empty(0, np.int64), np.empty(0)) for _ in ids)
+        self.radii.extend(CODE_BITS for _ in ids)
 
     def add_rows(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        codes = self.coder.codes(vectors)
-        index = index_substrings(codes, self.radius)
-        for start in range(0, len(self.ids), QUERIES_AT_ONCE):
-            queries = np.stack(self.vectors[start : start + QUERIES_AT_ONCE])
-            for i, rows in enumerate(probe(index, codes, self.coder.query_codes(queries), self.radius), start):
+        codes, indexes = self.coder.codes(vectors), {}
+        # Queries of like radii share a probe, so a far one does not widen the others'.
+        order = np.argsort(self.radii, kind="stable")
+        for start in range(0, len(order), QUERIES_AT_ONCE):
+            asked = order[start : start + QUERIES_AT_ONCE]
+            queries, radii = np.stack([self.vectors[i] for i in asked]), np.array([self.radii[i] for i in asked])
+            reach = radii[-1] // codes.shape[1]
+            if reach not in indexes:
+                indexes[reach] = index_substrings(codes, radii[-1])
+            for i, rows in zip(asked, probe(indexes[reach], codes, self.coder.query_codes(queries), radii[:, None])):
                 near = np.flatnonzero(rows)
                 near = near[ids[near] != self.ids[i]]
                 if len(near):
                     known_ids, known_scores = self.best[i]
                     found_ids = np.concatenate([known_ids, ids[near]])
                     scores = np.concatenate([known_scores, _scores(vectors[near], self.vectors[i])])
-                    order = np.lexsort((found_ids, -scores))[: self.k]
-                    self.best[i] = found_ids[order], scores[order]
+                    best = np.lexsort((found_ids, -scores))[: self.k]
+                    self.best[i] = found_ids[best], scores[best]
+                    if len(best) == self.k:
+                        self.radii[i] = self.coder.radius(scores[best[-1]], self.vectors[i])
 
     def found(self) -> pd.DataFrame:
         ids, scores = zip(*self.best) if self.best else ([np.empty(0, np.int64)], [np.empty(0)])
@@ -178,42 +205,35 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = NEIGHBOURS) ->
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     norm = math.sqrt(rows.agg(F.max(squares)).first()[0])
     sample = rows if n <= SAMPLE_ROWS else rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(n)) < SAMPLE_ROWS)
-    coder = learn_coder(np.array([r["vector"] for r in sample.orderBy("vec_id").collect()]), norm, n, k)
-
-    open_queries, radius, found = rows.filter(queries), coder.radius, None
-    while True:
-        groups = max(1, math.ceil(open_queries.count() / QUERY_GROUP))
-        slices = math.ceil(LEAST_TASKS / groups)
-        dealt = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
-        every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-        asked = open_queries.withColumn("group", dealt(groups, 1)).withColumn("slice", every(slices)).withColumn("indexed", F.lit(False))
-        index = rows.withColumn("slice", dealt(slices, 2)).withColumn("group", every(groups)).withColumn("indexed", F.lit(True))
-
-        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            current, task = None, GroupSearch(coder, radius, k)
-            for batch in batches:
-                for (group, part, indexed), rows in batch.groupby(["group", "slice", "indexed"]):
-                    if (group, part) != current:
-                        yield task.found()
-                        current, task = (group, part), GroupSearch(coder, radius, k)
-                    ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"])
-                    add = task.add_rows if indexed else task.add_query
-                    for start in range(0, len(ids), ROWS_AT_ONCE):
-                        add(ids[start : start + ROWS_AT_ONCE], vectors[start : start + ROWS_AT_ONCE])
-            yield task.found()
-
-        # Within a slice the queries come first.
-        tasks = asked.unionByName(index).repartition(groups * slices, "group", "slice")
-        near = tasks.sortWithinPartitions("group", "slice", "indexed").mapInPandas(search, FOUND)
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        near = materialize(near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k), "neighbours")
-        full = near.groupBy("query_id").count().filter(F.col("count") >= min(k, n - 1)).select(F.col("query_id").alias("vec_id"))
-        done = near.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi")
-        found = done if found is None else found.unionByName(done)
-        open_queries = materialize(open_queries.join(full, "vec_id", "left_anti"), "open-queries")
-        if radius >= CODE_BITS or open_queries.isEmpty():
-            return found.select("query_id", "rank", "vec_id", "score")
-        radius = min(2 * radius, CODE_BITS)
+    coder = learn_coder(np.array([r["vector"] for r in sample.orderBy("vec_id").collect()]), norm, k)
+
+    asked = rows.filter(queries)
+    groups = max(1, math.ceil(asked.count() / QUERY_GROUP))
+    slices = math.ceil(LEAST_TASKS / groups)
+    dealt = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = asked.withColumn("group", dealt(groups, 1)).withColumn("slice", every(slices)).withColumn("indexed", F.lit(False))
+    index = rows.withColumn("slice", dealt(slices, 2)).withColumn("group", every(groups)).withColumn("indexed", F.lit(True))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, task = None, GroupSearch(coder, k)
+        for batch in batches:
+            for (group, part, indexed), rows in batch.groupby(["group", "slice", "indexed"]):
+                if (group, part) != current:
+                    yield task.found()
+                    current, task = (group, part), GroupSearch(coder, k)
+                ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"])
+                add = task.add_rows if indexed else task.add_query
+                for start in range(0, len(ids), ROWS_AT_ONCE):
+                    add(ids[start : start + ROWS_AT_ONCE], vectors[start : start + ROWS_AT_ONCE])
+        yield task.found()
+
+    # Within a slice the queries come first.
+    tasks = asked.unionByName(index).repartition(groups * slices, "group", "slice")
+    near = tasks.sortWithinPartitions("group", "slice", "indexed").mapInPandas(search, FOUND)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    near = near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return materialize(near, "neighbours").select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:

@@ -35,6 +35,19 @@ def test_recall_against_brute_force(spark, folder):
     assert np.mean([len(set(found[i]) & set(wanted[i])) / 20 for i in wanted]) >= 0.9
 
 
+def test_recall_when_ids_follow_clusters(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(12_000, 64))
+    x[:1200] = np.repeat(rng.normal(size=(20, 64)), 60, axis=0) + 0.5 * rng.normal(size=(1200, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    ids = np.arange(len(x))
+    table = spark.createDataFrame(list(zip(ids.tolist(), x.tolist())), "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, "vec_id % 50 = 0").toPandas().groupby("query_id")["vec_id"].apply(set)
+    assert list(found.index) == list(range(0, len(x), 50))
+    recall = [len(near & {j for j, _ in exact(x, ids, i, 20)}) / 20 for i, near in found.items()]
+    assert np.mean(recall) >= 0.95
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [-5.0, 0.0]), (4, [0.0, 0.0]), (5, None), (6, [nan, 1.0])]
