@@ -127,6 +127,15 @@ def index_substrings(codes: np.ndarray, radius: int) -> np.ndarray:
     return np.stack([np.packbits(reach[:, column], axis=1) for column in codes.T])
 
 
+def code_distances(codes: np.ndarray, queries: np.ndarray, row: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Differing bits of each pair of a code and a query, given by their positions."""
+    distance = np.zeros(len(row), np.uint16)
+    wide, wide_queries = (np.ascontiguousarray(c).view(np.uint64) for c in (codes, queries))
+    for column, values in zip(wide.T, wide_queries.T):
+        distance += np.bitwise_count(column[row] ^ values[query])
+    return distance
+
+
 def probe(index: np.ndarray, codes: np.ndarray, queries: np.ndarray, radius: int | np.ndarray) -> np.ndarray:
     """Boolean (queries x codes): which codes lie within ``radius`` of each query.
 
@@ -134,11 +143,9 @@ def probe(index: np.ndarray, codes: np.ndarray, queries: np.ndarray, radius: int
     """
     hits = np.bitwise_or.reduce([rows[values] for rows, values in zip(index, queries.T)])
     found = np.unpackbits(hits, axis=1, count=len(codes)).view(bool)
-    wide, wide_queries = (np.ascontiguousarray(c).view(np.uint64) for c in (codes, queries))
-    distance = np.zeros(found.shape, np.uint16)
-    for column, values in zip(wide.T, wide_queries.T):
-        distance += np.bitwise_count(column ^ values[:, None])
-    return found & (distance <= radius)
+    query, row = np.nonzero(found)
+    found[query, row] = code_distances(codes, queries, row, query) <= np.broadcast_to(radius, (len(queries), 1))[query, 0]
+    return found
 
 
 class GroupSearch:

@@ -16,6 +16,14 @@ def test_probing_finds_every_code_within_the_radius():
         assert (neighbours.probe(index, codes, codes[:40], radius) == (distance <= radius)).all()
 
 
+def test_only_codes_from_the_index_are_compared(monkeypatch):
+    compared, distances = [], neighbours.code_distances
+    monkeypatch.setattr(neighbours, "code_distances", lambda c, q, row, query: compared.append(len(row)) or distances(c, q, row, query))
+    codes = np.random.default_rng(1).integers(0, 256, (2000, 8), np.uint8)
+    found = neighbours.probe(neighbours.index_substrings(codes, 4), codes, codes[:50], 4)
+    assert found[range(50), range(50)].all() and 50 <= sum(compared) < 0.1 * found.size
+
+
 def exact(x, ids, query, k):
     scores = (x * x[query]).sum(axis=1)
     order = [i for i in np.lexsort((ids, -scores)) if i != query][:k]
