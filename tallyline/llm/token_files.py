@@ -36,8 +36,8 @@ BLOCK_BYTES = 1 << 20
 # Encoded stretches of text remembered by a worker.
 REMEMBERED = 600_000
 
-# The dictionary is trained on about this many documents, chosen by a hash of
-# the id, and on the first characters of each.
+# The dictionary is trained on about this many documents, drawn by row
+# whatever their ids, and never on more than twice as many; of each, on the first characters.
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 10_000
 DICTIONARY_BYTES = 64 << 10
@@ -89,7 +89,7 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str) -> bytes:
     n = docs.count()
     sample = docs.filter("text != ''")
     if n > SAMPLE_DOCUMENTS:
-        sample = sample.filter(F.pmod(F.xxhash64("doc_id"), F.lit(n)) < SAMPLE_DOCUMENTS)
+        sample = sample.sample(fraction=SAMPLE_DOCUMENTS / n, seed=1).limit(2 * SAMPLE_DOCUMENTS)
     texts = sorted(row[0] for row in sample.select(F.left("text", F.lit(SAMPLE_CHARS))).collect())
     ids = [_encoder(tokenizer_file).encode(text) for text in texts]
     try:

@@ -17,6 +17,20 @@ def test_stretches_encode_like_whole_texts():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, repr(text)
 
 
+def test_dictionary_sample_is_bounded_without_ids(spark, monkeypatch):
+    encoded = []
+
+    class Recorder:
+        def encode(self, text):
+            encoded.append(text)
+            return text.encode()
+
+    monkeypatch.setattr(token_files, "_encoder", lambda tokenizer_file: Recorder())
+    docs = spark.range(5000).selectExpr("CAST(NULL AS bigint) AS doc_id", "concat('text ', id) AS text")
+    token_files.train_dictionary(docs, "")
+    assert 500 < len(encoded) <= 2 * token_files.SAMPLE_DOCUMENTS
+
+
 @pytest.mark.parametrize("n", [0, 1, 700])
 def test_round_trip(spark, n):
     rng = random.Random(n)
