@@ -6,8 +6,8 @@ scores of a prefix are computed once and serve all words that begin with it.  Th
 count at each word's end is remembered, and a text's count is the sum over its words.
 
 Words are cut at white space and begin with the vocabulary's word mark.  The piece
-scores follow Zipf's law over the vocabulary's order, which is by frequency.  A
-character without a piece counts as its UTF-8 bytes.  NULL and empty texts have
+scores follow Zipf's law over the vocabulary's order.  That is the order of merges, with
+single characters last, so it reflects frequency only roughly.  A character without a piece counts as its UTF-8 bytes.  NULL and empty texts have
 no tokens.
 """
 
@@ -31,7 +31,7 @@ UNKNOWN_PENALTY = 10.0
 
 
 def read_pieces(folder: str | None = None, name: str = VOCABULARY_FILE) -> tuple[str, ...]:
-    """The ordinary pieces of a vocabulary file, most frequent first."""
+    """The ordinary pieces of a vocabulary file, in its order."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
