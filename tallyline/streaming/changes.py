@@ -13,8 +13,8 @@ A reader finds the latest epoch from the markers' names and reads only that
 epoch: its snapshot and the change sets after it.  A batch that is replayed
 after a failure rewrites exactly the paths it wrote before.
 
-A running query keeps its last two epochs and removes those it wrote before
-them, so storage stays bounded however long it runs.  A reader must finish before
+A running query keeps its last two epochs and empties those it wrote before
+them, so storage hardly grows however long it runs.  A reader must finish before
 the second snapshot after it started.  Epochs of earlier runs are left alone: each
 restart leaves at most three behind, which may be deleted by hand.
 """
@@ -42,12 +42,6 @@ def latest_epoch(spark: SparkSession, root: str, before: int | None = None) -> i
     return max((epoch for epoch in epochs if before is None or epoch < before), default=0)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder through the file system that it lies on."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
-
-
 def _latest(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per key, the values of the row with the highest ``batch_id``."""
     newest = F.max_by(F.struct(*values), "batch_id").alias("_v")
@@ -111,9 +105,8 @@ def publish_changes(
         if batch_id not in written:
             written.append(batch_id)
         while len(written) > KEPT_EPOCHS:
-            retired = written.pop(0)
-            _remove(spark, f"{changes_dir}/epochs/{retired}")
-            _remove(spark, _epoch_dir(changes_dir, retired))
+            # Overwriting works on every file system that Spark writes to.
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(_epoch_dir(changes_dir, written.pop(0)))
 
     return write
 

@@ -51,6 +51,7 @@ def current_lateness_report(spark: SparkSession, changes_dir: str) -> DataFrame:
 def stream_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report after streaming everything that ``late_lines`` holds so far."""
     changes = fresh_path(spark, "report-changes")
-    lines = stream_table(spark, tables_dir, "late_lines")
-    start_lateness_report(lines, changes, fresh_path(spark, "report-checkpoint")).awaitTermination()
+    checkpoint = fresh_path(spark, "report-checkpoint")
+    lines = stream_table(spark, tables_dir, "late_lines", checkpoint)
+    start_lateness_report(lines, changes, checkpoint).awaitTermination()
     return current_lateness_report(spark, changes)

@@ -40,6 +40,7 @@ def current_word_counts(spark: SparkSession, changes_dir: str) -> DataFrame:
 def stream_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counts after streaming everything that ``text_lines`` holds so far."""
     changes = fresh_path(spark, "word-changes")
-    lines = stream_table(spark, tables_dir, "text_lines")
-    start_word_count(lines, changes, fresh_path(spark, "word-checkpoint")).awaitTermination()
+    checkpoint = fresh_path(spark, "word-checkpoint")
+    lines = stream_table(spark, tables_dir, "text_lines", checkpoint)
+    start_word_count(lines, changes, checkpoint).awaitTermination()
     return current_word_counts(spark, changes)

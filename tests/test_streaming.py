@@ -8,6 +8,7 @@ import pytest
 
 from tallyline.operators.report import lateness_report
 from tallyline.operators.tokenize import word_count
+from tallyline.sources.tables import stream_table
 from tallyline.sources.text import stream_text_lines
 from tallyline.streaming.lateness import current_lateness_report, start_lateness_report
 from tallyline.streaming.words import current_word_counts, start_word_count
@@ -137,9 +138,10 @@ def test_replayed_batches_do_not_double_count(spark, workdir):
         write(df, batch_id)  # the same batch again, as after a failure
     got = {r.word: r.n for r in current_values(spark, changes, schema, ["word"], ["n"]).collect()}
     assert got == {"a": 4, "b": 6, "c": 1, "d": 7, "e": 1}
-    # The epoch that batch 2 started is retired once two later ones exist.
-    assert sorted(os.listdir(os.path.join(changes, "epochs"))) == ["0", "4", "6"]
-    assert sorted(n for n in os.listdir(changes) if n.startswith("epoch=")) == ["epoch=0", "epoch=4", "epoch=6"]
+    # The epoch that batch 2 started is emptied once two later ones exist.
+    assert sorted(n for n in os.listdir(changes) if n.startswith("epoch=")) == ["epoch=0", "epoch=2", "epoch=4", "epoch=6"]
+    assert not [n for n in os.listdir(os.path.join(changes, "epoch=2")) if n in ("snapshot", "changes")]
+    assert spark.read.parquet(os.path.join(changes, "epoch=2")).count() == 0
 
 
 def test_report_from_landing_files_of_both_kinds(spark, workdir):
@@ -168,9 +170,33 @@ def test_report_from_landing_files_of_both_kinds(spark, workdir):
 def test_files_with_old_times_count_after_a_restart(spark, workdir):
     landing, changes, checkpoint = (os.path.join(workdir, name) for name in ("landing", "changes", "checkpoint"))
     os.makedirs(landing)
-    for name, line, days in (("new.tsv", "a\t1\n", 0), ("old.tsv", "a\t3\n", 20)):
+    for name, line, at in (("new.tsv", "a\t1\n", time.time()), ("old.tsv", "a\t3\n", 0)):
         with open(os.path.join(landing, name), "w") as handle:
             handle.write(line)
-        os.utime(os.path.join(landing, name), (time.time() - days * 86_400,) * 2)
+        os.utime(os.path.join(landing, name), (at, at))
         start_lateness_report(stream_text_lines(spark, landing), changes, checkpoint).awaitTermination()
     assert as_dict(current_lateness_report(spark, changes).collect()) == {("a", False): 2.0, ("total", True): 2.0}
+
+
+def test_tables_that_are_one_file_may_not_change(spark, workdir):
+    tables, changes, checkpoint = (os.path.join(workdir, name) for name in ("tables", "changes", "checkpoint"))
+    os.makedirs(tables)
+    table = os.path.join(tables, "text_lines.parquet")
+
+    def run():
+        start_word_count(stream_table(spark, tables, "text_lines", checkpoint), changes, checkpoint).awaitTermination()
+        return {r.word: r.n for r in current_word_counts(spark, changes).collect()}
+
+    pd.DataFrame({"line": ["a b", "a"]}).to_parquet(table)
+    assert run() == run() == {"a": 2, "b": 1}
+    pd.DataFrame({"line": ["a b", "a", "c"]}).to_parquet(table)
+    with pytest.raises(ValueError, match="was replaced"):
+        run()
+
+
+def test_tables_that_are_folders_may_grow(spark, workdir):
+    changes, checkpoint = os.path.join(workdir, "changes"), os.path.join(workdir, "checkpoint")
+    for i, line in enumerate(["a b", "b"]):
+        land(os.path.join(workdir, "text_lines.parquet"), i, [line])
+        start_word_count(stream_table(spark, workdir, "text_lines", checkpoint), changes, checkpoint).awaitTermination()
+    assert {r.word: r.n for r in current_word_counts(spark, changes).collect()} == {"a": 1, "b": 2}
