@@ -39,7 +39,7 @@ GRAM_CHARS = (3, 5, 7)
 MOST_WORDS = 16
 
 # Distinct words that a task counts before it hands them on.
-COUNTED = 500_000
+COUNTED = 200_000
 
 _LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz" + bytes(range(0xC0, 0x100))
 _TO_WORDS = bytes((c + 0x20 if c < 0x5B else c) if c in _LETTERS else 0x20 for c in range(256))
@@ -66,8 +66,8 @@ def count_words(docs: DataFrame, min_chars: int = MIN_CHARS, min_count: int = MI
             return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(numbers, pa.int64())], ["word", "n"])
 
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                counts.update(split_words(text or ""))
+            for text in batch.column("text"):
+                counts.update(split_words(text.as_py() or ""))
             if len(counts) > COUNTED:
                 yield summed()
         yield summed()
