@@ -4,13 +4,13 @@ Strong hits count wherever they stand: a secret assigned to a telling name
 (``assign``), a cloud access key id (``access``) and a long hexadecimal string
 (``hex``).  Weak candidates (account identifiers, random-looking strings and
 endpoints) mean little alone; each is reported only if a part that completes it
-to a credential stands within ``SCOPE`` characters in the same text.
+to a credential starts within ``SCOPE`` characters in the same text.  No string
+completes itself: parts that overlap don't count as partners, and neither does a secret
+inside a link or an account identifier, where it is a mere path or name.
 
-The co-occurrence test is an interval join over scopes.  Every text is divided
-into stretches of ``SCOPE`` characters; per stretch and role only the first and
-last start are kept, and a candidate is compared with the stretches beside its
-own.  That decides exactly whether a partner is in reach, with at most three
-comparisons for a candidate however many parts a text holds.
+The co-occurrence test is an interval join over scopes.  Of all partners only the
+nearest one before a candidate and the nearest one after it can decide, and one pass
+over a text's parts in order finds both, however many parts a text holds.
 
 Everything runs as DataFrame operations.  Positions are code points from 0, ends
 exclusive.  A NULL or empty text has no spans.  Rows are told apart by a row
@@ -84,17 +84,20 @@ def find_spans(numbered: DataFrame) -> DataFrame:
         .filter(F.col("value_size") >= _pick(F.col("kind"), 1))
         .select("row_no", "kind", (F.col("end") - F.col("size")).alias("start"), "end", _pick(F.col("kind"), 2).alias("role"))
     )
-    parts = materialize(parts, "parts")
-    stretch = F.floor(F.col("start") / SCOPE)
-    reach = parts.groupBy("row_no", "role", stretch.alias("stretch")).agg(F.min("start").alias("least"), F.max("start").alias("most"))
-    reach = reach.withColumn("stretch", F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)))
+    enclosing = F.max(F.when(F.col("role") != "secret", F.col("end")))
+    outside = (F.col("role") != "secret") | F.coalesce(enclosing.over(Window.partitionBy("row_no").orderBy("start", F.col("role") == "secret")) < F.col("end"), F.lit(True))
+    parts = materialize(parts.withColumn("outside", outside), "parts")
     wanted = F.create_map(*[x for role, roles in COMPLETED_BY.items() for x in (F.lit(role), F.array(*map(F.lit, roles)))])
-    weak = parts.filter(F.col("kind") >= len(STRONG)).withColumn("stretch", stretch).withColumn("own_role", F.col("role"))
-    weak = weak.withColumn("role", F.explode(wanted[F.col("own_role")]))
-    completed = weak.join(reach, ["row_no", "role", "stretch"]).filter(
-        (F.col("least") <= F.col("start") + SCOPE) & (F.col("most") >= F.col("start") - SCOPE)
-    )
+    weak = parts.filter("outside").filter(F.col("kind") >= len(STRONG)).withColumn("role", F.explode(wanted[F.col("role")]))
     spans = ["row_no", "kind", "start", "end"]
+    # Partners are passed before the candidates that begin where they end, or end where they begin.
+    met = parts.filter("outside").withColumn("weak", F.lit(False)).unionByName(weak.withColumn("weak", F.lit(True)))
+    partner = F.when(~F.col("weak"), F.col("start"))
+    forward = F.when(F.col("weak"), F.col("start")).otherwise(F.col("end"))
+    backward = F.when(F.col("weak"), F.col("end")).otherwise(F.col("start"))
+    near = lambda order: Window.partitionBy("row_no", "role").orderBy(order, "weak").rowsBetween(Window.unboundedPreceding, 0)
+    met = met.withColumns({"before": F.max(partner).over(near(forward)), "after": F.min(partner).over(near(backward.desc()))})
+    completed = met.filter("weak").filter((F.col("before") >= F.col("start") - SCOPE) | (F.col("after") <= F.col("start") + SCOPE))
     return parts.filter(F.col("kind") < len(STRONG)).select(spans).unionByName(completed.select(spans).distinct())
 
 
@@ -136,10 +139,17 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
         (s["start"] >= s["done"]), F.concat(F.substring(F.col("text"), s["done"] + 1, s["start"] - s["done"]), F.lit(mark))
     ).otherwise("")
     rest = F.substring(F.col("text"), F.col("last") + 1, F.length("text"))
-    text = F.when(F.col("last").isNull(), F.col("text")).otherwise(F.concat(F.array_join(F.transform("spans", clean), ""), rest))
-    found = numbered.select("row_no", "text", "row").join(spans, "row_no", "left").withColumn("new_text", text)
-    columns = {"text": F.col("new_text"), "n_chars": F.when(F.col("last").isNull(), F.col("row.n_chars")).otherwise(F.length("new_text"))} if "n_chars" in docs.columns else {"text": F.col("new_text")}
-    return found.select(*[columns.get(name, F.col("row")[name]).cast(docs.schema[name].dataType).alias(name) for name in docs.columns])
+    text = F.concat(F.array_join(F.transform("spans", clean), ""), rest)
+    changed = {"text": text, "n_chars": F.length(text)}
+
+    def column(name: str) -> Column:
+        old = F.col("row")[name]
+        new = F.when(F.col("last").isNull(), old).otherwise(changed[name]) if name in changed else old
+        return new.cast(docs.schema[name].dataType).alias(name)
+
+    # Only texts with a match need to meet their spans.
+    matched = numbered.filter(F.size("matches") > 0).join(spans, "row_no", "left")
+    return matched.select(*map(column, docs.columns)).union(numbered.filter(F.size("matches") == 0).select("row.*"))
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:

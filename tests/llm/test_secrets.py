@@ -43,6 +43,46 @@ def test_weak_parts_count_only_together(spark):
     assert found[2] == found[3] == found[4] == ""
 
 
+def slow_linking(text):
+    """All spans by comparing every weak candidate with every other part."""
+    parts = []
+    for i, (kind, (pattern, shortest, role)) in enumerate(secrets.KINDS.items()):
+        parts += [(m.start(), i, m.end(), role) for m in re.finditer(pattern, text, re.A) if len(m[1]) >= shortest]
+    enclosed = lambda p: p[3] == "secret" and any(q[3] != "secret" and q[0] <= p[0] and p[2] <= q[2] for q in parts)
+    parts_outside = [p for p in parts if not enclosed(p)]
+    completes = lambda p, q: (
+        q[3] in secrets.COMPLETED_BY[p[3]] and abs(p[0] - q[0]) <= secrets.SCOPE and (q[2] <= p[0] or q[0] >= p[2])
+    )
+    weak = [p for p in parts_outside if p[1] >= len(secrets.STRONG) and any(completes(p, q) for q in parts_outside)]
+    found = [p for p in parts if p[1] < len(secrets.STRONG)] + weak
+    return ",".join(f"{secrets.ORDER[k]}:{a}:{b}" for a, k, b, _ in sorted(found))
+
+
+def test_linking_matches_a_comparison_of_all_parts(spark):
+    rng = random.Random(7)
+    pieces = PIECES + [f"client_id = acme{i} " for i in range(3)] + [KEY + " ", " https://example.com/a ", f" https://example.com/{KEY}", "user_name = ", "word " * 20, "secret = client_id=abcdefgh"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in secrets.scan_secrets(docs).collect()}
+    for i, text in enumerate(texts):
+        assert found[i] == slow_linking(text), text
+    assert len([1 for spans in found.values() if "endpoint" in spans]) > 50
+
+
+def test_ordinary_links_and_names_are_no_credentials(spark):
+    hexa = "0123456789abcdef" * 2
+    article = "https://example.com/Blog/2024/LongArticleName/Comments"
+    texts = [article, f"see {article} and {article}2 or https://example.com/b", f"user_name = {hexa} on", f"https://example.com/{hexa} https://example.com/{hexa}/a"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in secrets.scan_secrets(docs).collect()}
+    assert found[0] == found[1] == "" and found[2] == "hex:12:44"
+    assert re.fullmatch(r"hex:\d+:\d+,hex:\d+:\d+", found[3])
+
+
+def test_empty_table(spark):
+    assert secrets.scan_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_redaction(spark):
     hexa = "0123456789abcdef" * 2
     rows = [(1, f'é token = "{hexa}" end', 9), (2, "clean", 5), (3, None, None), (2, "clean", 5), (None, hexa, 32)]
