@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.operators.parse import lines_with_class, lines_with_school_day, parse_tsv_measures
 from tallyline.plans import read_table
 
+DAY = ["class_code", "school_day"]
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 
 # Equivalent SQL (DuckDB dialect); the tests compare the job with it.
@@ -45,6 +46,24 @@ def student_number(student_id: Column | str) -> Column:
     return F.ltrim(F.trim(digits), F.lit("0"))
 
 
+def named_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``class_code, school_day, number, late``: every student whom a day's file names, and whether as late.
+
+    ``late`` is true if any line has minutes above zero.  A malformed line fails the job.
+    """
+    lines = lines_with_school_day(lines_with_class(read_table(spark, tables_dir, "late_lines")))
+    measures = parse_tsv_measures(lines.withColumnRenamed("class", "class_code"), keep=DAY)
+    late = (F.col("value") > 0) & ~F.isnan("value")
+    return measures.groupBy(*DAY, student_number("key").alias("number")).agg(F.max(late).alias("late"))
+
+
+def enrolled_students(days: DataFrame, periods: DataFrame) -> DataFrame:
+    """``class_code, school_day, student_id, number``: each student once per day within any of their periods."""
+    there = F.col("school_day").between(F.col("first_day"), F.coalesce("last_day", "school_day"))
+    enrolled = days.join(periods, "class_code").filter(there).select(*DAY, "student_id").distinct()
+    return enrolled.withColumn("number", student_number("student_id"))
+
+
 def lateness_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``class_code, school_day, file_arrived, n_enrolled, n_late, unlisted`` per day a class met.
 
@@ -52,25 +71,18 @@ def lateness_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``n_late`` counts the enrolled ones with minutes above zero; both are NULL
     if no file arrived.  A malformed line in any file fails the job.
     """
-    day = ["class_code", "school_day"]
-    lines = lines_with_school_day(lines_with_class(read_table(spark, tables_dir, "late_lines")))
-    measures = parse_tsv_measures(lines.withColumnRenamed("class", "class_code"), keep=day)
-    late = (F.col("value") > 0) & ~F.isnan("value")
-    named = measures.groupBy(*day, student_number("key").alias("number")).agg(F.max(late).alias("late"))
-    days = read_table(spark, tables_dir, "class_days").select(day).distinct()
-    periods = read_table(spark, tables_dir, "enrolments")
-    there = F.col("school_day").between(F.col("first_day"), F.coalesce("last_day", "school_day"))
-    enrolled = days.join(periods, "class_code").filter(there).select(*day, "student_id").distinct()
-    enrolled = enrolled.withColumn("number", student_number("student_id"))
-    counts = enrolled.join(named, [*day, "number"], "left").groupBy(*day).agg(
+    named = named_students(spark, tables_dir)
+    days = read_table(spark, tables_dir, "class_days").select(DAY).distinct()
+    enrolled = enrolled_students(days, read_table(spark, tables_dir, "enrolments"))
+    counts = enrolled.join(named, [*DAY, "number"], "left").groupBy(*DAY).agg(
         F.count(F.lit(1)).alias("n_enrolled"), F.count_if("late").alias("n_late"),
         F.sort_array(F.collect_list(F.when(F.col("late").isNull(), F.col("student_id")))).alias("unlisted"),
     )
-    arrived = named.select(day).distinct().withColumn("arrived", F.lit(True))
-    rows = days.join(counts, day, "left").join(arrived, day, "left")
+    arrived = named.select(DAY).distinct().withColumn("arrived", F.lit(True))
+    rows = days.join(counts, DAY, "left").join(arrived, DAY, "left")
     nobody = F.array().cast("array<string>")
     return rows.select(
-        *day, F.coalesce("arrived", F.lit(False)).alias("file_arrived"), F.coalesce("n_enrolled", F.lit(0)).alias("n_enrolled"),
+        *DAY, F.coalesce("arrived", F.lit(False)).alias("file_arrived"), F.coalesce("n_enrolled", F.lit(0)).alias("n_enrolled"),
         F.when(F.col("arrived"), F.coalesce("n_late", F.lit(0))).alias("n_late"),
         F.when(F.col("arrived"), F.coalesce("unlisted", nobody)).alias("unlisted"),
     )

@@ -10,7 +10,7 @@ from tallyline.functions.fields import TAB, WELL_FORMED_LINE_PATTERN, line_probl
 from tallyline.operators.parse import lines_with_school_day
 from tallyline.plans import read_table
 from tallyline.plans.lateness import latest_deliveries
-from tallyline.shared import fresh_path
+from tallyline.shared import fresh_path, materialize
 
 SOURCES = ("late_lines", "late_uploads")
 KEY = ["source", "file", "line_no", "ingested_at"]
@@ -37,7 +37,7 @@ def load_lateness(spark: SparkSession, tables_dir: str, typed_dir: str, malforme
     student_id, late, score, note``.
     """
     latest = [latest_deliveries(read_table(spark, tables_dir, name)).withColumn("source", F.lit(name)) for name in SOURCES]
-    lines = latest[0].unionByName(latest[1])
+    lines = materialize(latest[0].unionByName(latest[1]), "latest-deliveries")
     fine = F.coalesce(F.col("line").rlike(WELL_FORMED_LINE_PATTERN), F.lit(False))
     _add_new_rows(lines.filter(~fine).select(*KEY, "line", line_problem("line").alias("reason")), malformed_dir)
     fields = F.split("line", TAB)
@@ -47,7 +47,7 @@ def load_lateness(spark: SparkSession, tables_dir: str, typed_dir: str, malforme
         F.try_element_at(fields, F.lit(3)).try_cast("int").alias("score"), F.try_element_at(fields, F.lit(4)).alias("note"),
     )
     table = _add_new_rows(typed, typed_dir)
-    return table.join(lines.select(KEY).distinct(), KEY, "left_semi").select(typed.columns)
+    return table.join(lines.select(KEY), KEY, "left_semi").select(typed.columns)
 
 
 def lateness_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,11 +36,15 @@ WITH w AS (
 ), s AS (
   SELECT *, n * ln((SELECT count(DISTINCT file) FROM text_lines) / n_files) AS score
   FROM (SELECT *, count(*) OVER (PARTITION BY word) AS n_files FROM w)
-)
-SELECT file, row_number() OVER (PARTITION BY file ORDER BY round(score, 9) DESC, encode(word)) AS pos, word, n, n_files, score
-FROM s QUALIFY pos <= 10
+), t AS (SELECT *, lag(score, 1, score) OVER (PARTITION BY file ORDER BY score DESC) AS higher FROM s),
+ranks AS (SELECT *, sum(CAST(higher - score >= 1e-9 * higher AND higher > score AS INT)) OVER (PARTITION BY file ORDER BY score DESC) AS rank FROM t)
+SELECT file, row_number() OVER (PARTITION BY file ORDER BY rank, encode(word)) AS pos, word, n, n_files, score
+FROM ranks QUALIFY pos <= 10
 """
 
+# Scores that differ by less than this share of the higher one are equal.
+EQUAL_SCORES = 1e-9
+
 TEXT_LINES_SQL = "SELECT line FROM text_lines"
 
 
@@ -81,6 +85,10 @@ def file_keywords(spark: SparkSession, tables_dir: str, most: int = 10) -> DataF
     words = materialize(words, "file-words")
     spread = materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")), "word-files")
     scored = words.join(spread, "word").withColumn("score", F.col("n") * F.log(F.lit(files) / F.col("n_files")))
-    order = Window.partitionBy("file").orderBy(F.round("score", 9).desc(), "word")
-    ranked = scored.withColumn("pos", F.row_number().over(order)).filter(F.col("pos") <= most)
+    # Words share a rank as long as each score lies within rounding errors of the one above it.
+    file = Window.partitionBy("file")
+    higher = F.lag("score").over(file.orderBy(F.desc("score")))
+    lower = F.coalesce(higher - F.col("score") > EQUAL_SCORES * higher, F.lit(False)).cast("int")
+    ranked = scored.withColumn("lower", lower).withColumn("rank", F.sum("lower").over(file.orderBy(F.desc("score"))))
+    ranked = ranked.withColumn("pos", F.row_number().over(file.orderBy("rank", "word"))).filter(F.col("pos") <= most)
     return ranked.select("file", F.col("pos").cast("bigint"), "word", "n", "n_files", "score")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.tokens import DELIMITERS
 from tallyline.operators.tokenize import tokenize_words, word_count
-from tallyline.plans.words import word_count_job
+from tallyline.plans.words import file_keywords, word_count_job
 from tests.conftest import read_parts, write_files
 
 # Delimiters are exactly space, tab, LF, CR and form feed.
@@ -61,3 +61,12 @@ def test_word_count_output_sorted_by_bytes(spark, workdir):
 def test_null_text_gives_no_tokens(spark):
     df = spark.createDataFrame([(None,), ("a",)], "line string")
     assert tokenize_words(df).select(F.collect_list("word")).first()[0] == ["a"]
+
+
+def test_keywords_of_equal_score_follow_byte_order(spark, workdir):
+    # "b" and "a" occur 70,000 times each in the first file; rounding errors must not order them.
+    lines = [("f1", 1, "b a c d " * 70_000 + "once")] + [(f"f{i}", 1, "c d") for i in range(2, 40)] + [("f50", 1, "")]
+    spark.createDataFrame(lines, "file string, line_no bigint, line string").write.parquet(os.path.join(workdir, "text_lines.parquet"))
+    found = [(r.pos, r.word, r.n, r.n_files) for r in file_keywords(spark, workdir).filter("file = 'f1'").orderBy("pos").collect()]
+    assert found == [(1, "a", 70_000, 1), (2, "b", 70_000, 1), (3, "c", 70_000, 39), (4, "d", 70_000, 39), (5, "once", 1, 1)]
+    assert file_keywords(spark, workdir).filter("file = 'f50'").count() == 0
