@@ -10,7 +10,7 @@ variants within one flipped bit; two fingerprints at distance 1 or 2 share a
 variant.  At distance 3 one side must reach out two bits.  Those two
 fingerprints have opposite parity, and they agree on at least 3 of 6 blocks of
 bits, so only odd fingerprints that share such blocks with an even one emit
-their two-bit variants.  At a variant, at most 65 distinct fingerprints lie
+two-bit variants, and only those that leave the shared blocks as they are.  At a variant, at most 65 distinct fingerprints lie
 within one bit and 2016 at two, whatever the size of the data.  Each is linked
 to one that lies within one bit, never to all others, and every link is checked.
 
@@ -80,25 +80,28 @@ def _one_bit_away(codes: DataFrame) -> DataFrame:
     return masks.select("fp", F.col("fp").bitwiseXOR(mask).alias("variant"), F.lit(True).alias("near"))
 
 
-def _two_bits_away(codes: DataFrame) -> DataFrame:
-    """``fp, variant, near``: the 2016 two-bit variants of each fingerprint."""
-    first = codes.select("fp", F.explode(F.expr("sequence(0, 62)")).alias("i"))
-    both = first.select("fp", "i", F.explode(F.expr("sequence(i + 1, 63)")).alias("j"))
-    mask = _bit("i").bitwiseOR(_bit("j"))
-    return both.select("fp", F.col("fp").bitwiseXOR(mask).alias("variant"), F.lit(False).alias("near"))
-
-
 def _reaching_out(codes: DataFrame) -> DataFrame:
-    """Odd fingerprints that agree with an even one on at least 3 of the 6 blocks."""
-    keys = []
+    """``fp, free``: odd fingerprints that agree with an even one on 3 of the 6 blocks, and the bits of the other 3."""
+    keys, free = [], []
     for n, chosen in enumerate(combinations(BLOCKS, 3)):
-        mask = sum(((1 << bits) - 1) << first for first, bits in chosen)
+        bits = [i for first, size in chosen for i in range(first, first + size)]
+        mask = sum(1 << i for i in bits)
         kept = F.col("fp").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long"))
         keys.append(F.struct(F.lit(n).alias("n"), kept.alias("bits")))
+        free.append(F.array(*[F.lit(i) for i in range(64) if i not in bits]))
     keyed = codes.select("fp", F.explode(F.array(*keys)).alias("key")).select("fp", "key.*")
     keyed = keyed.withColumn("odd", F.bit_count("fp") % 2 == 1)
     mixed = keyed.groupBy("n", "bits").agg(F.min("odd").alias("least"), F.max("odd").alias("most")).filter("least != most")
-    return keyed.filter("odd").join(mixed, ["n", "bits"], "left_semi").select("fp").distinct()
+    met = keyed.filter("odd").join(mixed, ["n", "bits"], "left_semi")
+    return met.select("fp", F.element_at(F.array(*free), F.col("n") + 1).alias("free"))
+
+
+def _two_bits_away(codes: DataFrame) -> DataFrame:
+    """``fp, variant, near``: variants of ``fp`` with two of its ``free`` bits flipped."""
+    first = codes.select("fp", "free", F.posexplode("free").alias("at", "i"))
+    both = first.select("fp", "i", F.explode(F.slice("free", F.col("at") + 2, F.size("free"))).alias("j"))
+    mask = _bit("i").bitwiseOR(_bit("j"))
+    return both.select("fp", F.col("fp").bitwiseXOR(mask).alias("variant"), F.lit(False).alias("near"))
 
 
 def link_fingerprints(codes: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 A folder of token files holds two Parquet tables.  ``dictionary`` has one row, the
 zstandard dictionary and its SHA-256.  ``blocks`` has one row for up to
 ``BLOCK_BYTES`` of documents: their ids, the number of tokens and the offset of each,
-and ``frames``, the documents' frames end to end.  A frame is a document's ids as
+and ``frames``, the documents' frames end to end.  Its first and last id let a reader that
+wants a few documents skip all other blocks.  A frame is a document's ids as
 little-endian unsigned 32-bit integers, compressed on its own, so a short document
 is read by decompressing its frame alone.  Blocks name the hash of the dictionary
 they need; reading with another one is an error.
@@ -17,7 +18,8 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 from struct import pack
 
 import numpy as np
@@ -32,6 +34,10 @@ from tallyline.shared import fresh_path
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_BYTES = 1 << 20
+# Parquet skips whole row groups, so these hold few blocks.
+ROW_GROUP_BYTES = 4 << 20
+# Up to so many documents are looked up by a filter for each.
+FILTERED_IDS = 100
 
 # Encoded stretches of text remembered by a worker.
 REMEMBERED = 600_000
@@ -43,7 +49,7 @@ SAMPLE_CHARS = 10_000
 DICTIONARY_BYTES = 64 << 10
 
 BLOCKS = (
-    "dictionary_sha256 string, tokens_before bigint, tokens bigint, doc_ids array<bigint>, "
+    "dictionary_sha256 string, first_id bigint, last_id bigint, tokens_before bigint, tokens bigint, doc_ids array<bigint>, "
     "doc_tokens array<bigint>, offsets array<bigint>, frames binary"
 )
 
@@ -113,8 +119,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
         doc_ids, doc_tokens, offsets, frames = [], [], [], []
 
         def block() -> pd.DataFrame:
-            row = digest, before, sum(doc_tokens), list(doc_ids), list(doc_tokens), list(offsets), b"".join(frames)
-            return pd.DataFrame([row], columns=[field.split()[0] for field in BLOCKS.split(", ")])
+            known = [doc_id for doc_id in doc_ids if doc_id is not None] or [None]
+            row = digest, known[0], known[-1], before, sum(doc_tokens), list(doc_ids), list(doc_tokens), list(offsets), b"".join(frames)
+            return pd.DataFrame([row], columns=[field.split()[0] for field in BLOCKS.split(", ")], dtype=object)
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("object"), batch["text"]):
@@ -134,7 +141,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
 
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     blocks = ordered.mapInPandas(pack_documents, BLOCKS).withColumn("part", F.spark_partition_id())
-    blocks.write.parquet(f"{folder}/blocks")
+    blocks.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{folder}/blocks")
     spark.createDataFrame([(digest, bytearray(dictionary))], "sha256 string, dictionary binary").write.parquet(f"{folder}/dictionary")
 
 
@@ -149,6 +156,9 @@ def read_tokens(spark: SparkSession, folder: str, only: list[int] | None = None)
     parts = blocks.groupBy("part").agg(F.sum("tokens").alias("tokens"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("parts_before"))
+    if only:
+        ranges = [(i, i) for i in only] if len(only) <= FILTERED_IDS else [(min(only), max(only))]
+        blocks = blocks.filter(reduce(or_, [(F.col("first_id") <= last) & (F.col("last_id") >= first) for first, last in ranges]))
     if only is not None:
         blocks = blocks.filter(F.arrays_overlap("doc_ids", F.array(*map(F.lit, only)).cast("array<bigint>")))
     wanted = None if only is None else set(only)

@@ -13,6 +13,7 @@ errors.  Whole records are never grouped.
 
 A NULL or empty page has an empty payload.  Rows that repeat a page id give a record
 each.  A page without an id is written with an empty one and is never referred to.
+Record ids consist of the page id, the payload's digest and a number that tells copies apart.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
@@ -99,19 +100,24 @@ def _page_records(page: pd.Series, url: pd.Series, date: pd.Series, digest: pd.S
 def write_archives(pages: DataFrame, folder: str) -> None:
     """Write ``pages`` (``page_id, url, html``) as WARC files into the new ``folder``."""
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"))
+    page = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
+    rows = pages.select("page_id", page.alias("page"), "url", payload.alias("payload"))
     rows = rows.withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload")})
-    large = rows.filter((F.col("size") >= REVISIT_BYTES) & F.col("page_id").isNotNull())
-    stored = large.groupBy("digest").agg(F.max("page_id").alias("stored_by"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    stored = materialize(stored.select("digest", "stored_by"), "repeated-payloads")
+    payloads = materialize(rows.groupBy("page", "page_id", "digest", "size").agg(F.count(F.lit(1)).alias("n")), "payloads")
+    large = payloads.filter((F.col("size") >= REVISIT_BYTES) & F.col("page_id").isNotNull())
+    stored = large.groupBy("digest").agg(F.max("page_id").alias("stored_by"), F.sum("n").alias("n")).filter("n > 1").drop("n")
+    # Only pages that came more than once are shuffled, to number their copies.
+    repeated = payloads.filter("n > 1").select("page", "digest")
+    copy = F.row_number().over(Window.partitionBy("page", "digest").orderBy("url"))
+    rows = rows.join(repeated, ["page", "digest"], "left_anti").withColumn("copy", F.lit(1)).unionByName(
+        rows.join(repeated, ["page", "digest"], "left_semi").withColumn("copy", copy)
+    )
     again = F.col("page_id") != F.col("stored_by")
-    # The row number keeps the records of repeated page ids apart.
-    page = F.concat_ws(":", F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.hex(F.monotonically_increasing_id()))
     date = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     records = rows.join(stored, "digest", "left").select(
-        page.alias("page"), "url", date.alias("date"), "digest", "size",
+        F.concat_ws(":", "page", "digest", "copy").alias("page"), "url", date.alias("date"), "digest", "size",
         F.when(~F.coalesce(again, F.lit(False)), F.col("payload")).alias("payload"),
-        F.when(again, F.col("stored_by").cast("string")).alias("refers_to"),
+        F.when(again, F.concat_ws(":", "stored_by", "digest", F.lit(1))).alias("refers_to"),
     )
     records = records.select(F.explode(_page_records(*records.columns)).alias("record")).select(F.col("record").cast("string"))
     # The text writer puts a record's bytes down as they are and the blank lines after it.

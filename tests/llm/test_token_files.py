@@ -6,6 +6,7 @@ import pytest
 from tallyline.llm import token_files
 from tallyline.shared import fresh_path
 from tests.llm.test_byte_bpe import PIECES
+from tests.plans import plan_text
 
 
 def test_stretches_encode_like_whole_texts():
@@ -52,3 +53,20 @@ def test_round_trip(spark, n):
     if n > 1:
         one = token_files.read_tokens(spark, folder, only=[-47]).collect()
         assert [r.doc_id for r in one] == [-47] and bytes(one[0].ids) == bytes(found[2].ids)
+        many = token_files.read_tokens(spark, folder, only=list(range(-50, 1000))).collect()
+        assert len(many) == sum(r.doc_id is not None and -50 <= r.doc_id < 1000 for r in found)
+        assert token_files.read_tokens(spark, folder, only=[]).count() == 0
+
+
+def test_other_blocks_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_BYTES", 200)
+    monkeypatch.setattr(token_files, "ROW_GROUP_BYTES", 1000)
+    folder = fresh_path(spark, "test-tokens")
+    docs = spark.range(2000).selectExpr("id AS doc_id", "concat('text ', id * id) AS text").coalesce(1)
+    token_files.write_tokens(docs, folder, token_files.read_tokenizer())
+    one = token_files.read_tokens(spark, folder, only=[1234])
+    plan = plan_text(one)
+    assert "LessThanOrEqual(first_id,1234)" in plan and "GreaterThanOrEqual(last_id,1234)" in plan
+    assert [r.doc_id for r in one.collect()] == [1234]
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    assert blocks.count() > 20 and blocks.filter("first_id <= 1234 AND last_id >= 1234").count() == 1

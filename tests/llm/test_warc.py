@@ -32,6 +32,10 @@ def test_round_trip(spark):
     found = warc.read_archives(spark, folder).collect()
     got = sorted([(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in found], key=str)
     assert got == expected(rows)
+    heads = [h for row in spark.read.format("binaryFile").load(folder).collect() for h, _ in warc.parse_records(bytes(row.content))]
+    stored = [h["WARC-Record-ID"] for h in heads if h["WARC-Type"] == "response"]
+    referred = [h["WARC-Refers-To"] for h in heads if h["WARC-Type"] == "revisit"]
+    assert len(set(stored)) == len(stored) and referred and set(referred) <= set(stored)
     payloads = {r.page_id: r.payload.decode() for r in found if r.record_type == "response" and r.page_id is not None}
     assert payloads[10] == long and payloads[8] == bodies[8]
 
