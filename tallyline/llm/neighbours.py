@@ -2,21 +2,22 @@
 
 Vectors get binary codes: signs after rotations that are learned from a bounded
 sample (iterative quantization), so that the signs lose little.  Codes are cut into
-one-byte substrings and each substring is indexed.  If two codes differ in at
-most r bits, one of their m substrings differs in at most r // m; probing every
-substring's index that far therefore finds every code within r.  Those codes are
-compared in full, and the vectors behind them are ranked by their inner product.
-
-Each query has a radius of its own.  It starts at the whole code, so each query gets
-``k`` neighbours if there are as many candidates.  Once ``k`` are known, only vectors
-at a smaller angle than the last of them can still matter, and the radius shrinks to
-the distance that the codes of nearly all such vectors keep.  How far distances stray
-from what the angle suggests is learned from the same sample.
-
-A task holds one group of queries in memory and streams a slice of the index past
-them, keeping the best ``k`` for each, so neither a dense cluster nor many copies
-of a vector fill it up.  With many groups of queries a slice is the whole index;
-with few, the index is divided among ``LEAST_TASKS`` tasks.
+substrings, and the index is a table with a row for each substring of each code, keyed
+by its position and value.  If two codes differ in fewer bits than there are substrings, one
+substring is equal; if in fewer than twice as many, one differs in at most one bit.
+
+Each query first looks up its own substrings, then those with one flipped bit.  The codes it
+meets are compared in full, and the vectors behind those within the radius are ranked by
+their inner product.  Only vectors at a smaller angle than the last of ``k`` known ones can
+still matter; the query is done once nearly all such vectors have codes within the radius.
+How far distances stray from what the angle suggests is learned from the same sample.
+
+Queries whose neighbours lie farther away need a radius at which they would have to look up
+more substrings than there are codes.  For them, groups of queries are held in memory
+and slices of the codes stream past, probed through an index of one-byte substrings, while
+the radius of each query shrinks with its last known neighbour.  The same way serves
+queries that meet a substring shared by more than ``KEY_ROWS`` codes, so neither a dense
+cluster nor many copies of a vector fill up a task.
 
 Vectors that are NULL, zero, or hold NULL or non-finite components take no part, nor
 do those whose length is not the table's most common one, or rows without an id.
@@ -46,7 +47,12 @@ ROTATION_STEPS = 15
 # Share of near vectors in the sample that a radius taken from their angle must hold.
 HELD = 0.97
 
-QUERY_GROUP = 4096
+# A substring has at least so many bits, and more in a large table.
+KEY_BITS = 16
+KEY_ROWS = 1000
+MOST_FLIPS = 1
+
+QUERY_GROUP = 16_384
 LEAST_TASKS = 24
 QUERIES_AT_ONCE = 128
 ROWS_AT_ONCE = 2048
@@ -197,6 +203,76 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["vec_id"])
 
 
+def substring_keys(codes: np.ndarray, bits: int, flips: int = 0) -> np.ndarray:
+    """One row per code: keys of its substrings, also of those with up to ``flips`` (0 or 1) bits flipped."""
+    n = CODE_BITS // bits
+    values = np.unpackbits(codes, axis=1)[:, : n * bits].reshape(len(codes), n, bits) @ (1 << np.arange(bits))
+    masks = np.array([0] + [1 << i for i in range(bits if flips else 0)])
+    return (((np.arange(n) << bits) | values)[:, :, None] ^ masks).reshape(len(codes), -1)
+
+
+def _keyed(coder: Coder, bits: int, flips: int | None):
+    """``vec_id, code, key``: a row for every key of every vector, as a query if ``flips`` is given."""
+
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                vectors = np.stack(batch["vector"])
+                codes = coder.codes(vectors) if flips is None else coder.query_codes(vectors)
+                keys = substring_keys(codes, bits, flips or 0)
+                words = pd.Series(list(np.ascontiguousarray(codes).view(np.int64)), dtype=object)
+                rows = np.repeat(np.arange(len(batch)), keys.shape[1])
+                yield pd.DataFrame({"vec_id": batch["vec_id"].to_numpy()[rows], "code": words[rows].to_numpy(), "key": keys.ravel()})
+
+    return explode
+
+
+KEYED = "vec_id bigint, code array<bigint>, key bigint"
+
+
+def meet_codes(asked: DataFrame, index: DataFrame, coder: Coder, bits: int, flips: int) -> DataFrame:
+    """``query_id, vec_id, distance`` of the codes that share a key with a query of ``asked``."""
+    probes = asked.mapInPandas(_keyed(coder, bits, flips), KEYED).select(F.col("vec_id").alias("query_id"), F.col("code").alias("query"), "key")
+    differing = F.zip_with("code", "query", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    distance = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+    return probes.join(index, "key").filter("query_id != vec_id").select("query_id", "vec_id", distance.alias("distance"))
+
+
+def search_index(rows: DataFrame, asked: DataFrame, coder: Coder, k: int, n: int) -> tuple[DataFrame, DataFrame]:
+    """Neighbours (``FOUND``) of the queries that the index can answer, and the queries that are left."""
+    bits = max(KEY_BITS, n.bit_length())
+    index = materialize(rows.mapInPandas(_keyed(coder, bits, None), KEYED), "substrings")
+    crowded = materialize(index.groupBy("key").count().filter(F.col("count") > KEY_ROWS).select("key"), "crowded")
+    index = index.join(crowded, "key", "left_anti")
+    done = asked.sparkSession.createDataFrame([], FOUND)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                scores = (np.stack(batch["vector"]) * np.stack(batch["query"])).sum(axis=1)
+                yield batch[["query_id", "vec_id"]].assign(score=scores)
+
+    def reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            radii = [coder.radius(last, query) for last, query in zip(batch["last"], batch["vector"])]
+            yield batch[["query_id"]].assign(radius=np.array(radii, np.int64))
+
+    for flips in range(MOST_FLIPS + 1):
+        radius = CODE_BITS // bits * (flips + 1) - 1
+        queries = asked.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+        near = meet_codes(asked, index, coder, bits, flips).filter(F.col("distance") <= radius).select("query_id", "vec_id").distinct()
+        scored = near.join(queries, "query_id").join(rows.select("vec_id", "vector"), "vec_id").mapInPandas(score, FOUND)
+        best = materialize(scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k), "near")
+        full = best.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("last")).join(asked, "vec_id")
+        certain = full.withColumnRenamed("vec_id", "query_id").mapInPandas(reach, "query_id bigint, radius bigint").filter(F.col("radius") <= radius)
+        blind = asked.mapInPandas(_keyed(coder, bits, flips), KEYED).join(crowded, "key", "left_semi").select(F.col("vec_id").alias("query_id"))
+        certain = materialize(certain.join(blind, "query_id", "left_anti").select("query_id"), "certain")
+        done = done.unionByName(best.join(certain, "query_id", "left_semi").drop("rank"))
+        asked = materialize(asked.join(certain.withColumnRenamed("query_id", "vec_id"), "vec_id", "left_anti"), "left")
+    return done, asked
+
+
 def nearest_neighbours(vectors: DataFrame, queries: str, k: int = NEIGHBOURS) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest found for rows that meet ``queries``.
 
@@ -214,7 +290,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = NEIGHBOURS) ->
     sample = rows if n <= SAMPLE_ROWS else rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(n)) < SAMPLE_ROWS)
     coder = learn_coder(np.array([r["vector"] for r in sample.orderBy("vec_id").collect()]), norm, k)
 
-    asked = rows.filter(queries)
+    answered, asked = search_index(rows, rows.filter(queries), coder, k, n)
     groups = max(1, math.ceil(asked.count() / QUERY_GROUP))
     slices = math.ceil(LEAST_TASKS / groups)
     dealt = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
@@ -239,7 +315,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = NEIGHBOURS) ->
     tasks = asked.unionByName(index).repartition(groups * slices, "group", "slice")
     near = tasks.sortWithinPartitions("group", "slice", "indexed").mapInPandas(search, FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    near = near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    near = near.unionByName(answered).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return materialize(near, "neighbours").select("query_id", "rank", "vec_id", "score")
 
 

@@ -56,6 +56,53 @@ def test_recall_when_ids_follow_clusters(spark):
     assert np.mean(recall) >= 0.95
 
 
+def test_keys_find_every_code_within_their_radius():
+    rng = np.random.default_rng(2)
+    codes = rng.integers(0, 256, (400, neighbours.CODE_BITS // 8), np.uint8)
+    codes[200:] = codes[:200] ^ np.packbits(rng.random((200, neighbours.CODE_BITS)) < 0.08, axis=1)
+    for bits in (16, 21):
+        for flips in (0, 1):
+            keys = [set(row) for row in neighbours.substring_keys(codes[200:], bits).tolist()]
+            probes = neighbours.substring_keys(codes[:200], bits, flips).tolist()
+            distance = np.bitwise_count(codes[:200] ^ codes[200:]).sum(axis=1)
+            near = distance < neighbours.CODE_BITS // bits * (flips + 1)
+            assert near.any() and all(keys[i] & set(probes[i]) for i in np.flatnonzero(near))
+
+
+def test_clusters_are_found_through_the_index(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = np.repeat(rng.normal(size=(200, 64)), 60, axis=0) + 0.1 * rng.normal(size=(12_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[6000:6100] = x[6000]  # copies, too few to crowd a key
+    table = spark.createDataFrame(list(zip(range(len(x)), x.tolist())), "vec_id long, embedding array<double>")
+    met, left, meet, search = [], [], neighbours.meet_codes, neighbours.search_index
+
+    def counting(*args):
+        pairs = meet(*args)
+        met.append(pairs.count())
+        return pairs
+
+    def watched(*args):
+        found = search(*args)
+        left.append(found[1].count())
+        return found
+
+    monkeypatch.setattr(neighbours, "meet_codes", counting)
+    monkeypatch.setattr(neighbours, "search_index", watched)
+    found = neighbours.nearest_neighbours(table, "vec_id % 50 = 0").toPandas().groupby("query_id")["vec_id"].apply(set)
+    recall = [len(near & {j for j, _ in exact(x, np.arange(len(x)), i, 20)}) / 20 for i, near in found.items()]
+    compared = (sum(met) + left[0] * len(x)) / (240 * len(x))
+    assert len(found) == 240 and np.mean(recall) >= 0.9 and compared < 0.1, (np.mean(recall), compared, met, left)
+
+
+def test_crowded_keys_are_searched_another_way(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "KEY_ROWS", 30)
+    rows = [(i, [1.0, 0.5, float(i > 80) * i]) for i in range(120)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, "vec_id = 40", k=45).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [i for i in range(120) if i != 40][:45]
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [-5.0, 0.0]), (4, [0.0, 0.0]), (5, None), (6, [nan, 1.0])]
