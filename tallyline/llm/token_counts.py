@@ -7,8 +7,9 @@ count at each word's end is remembered, and a text's count is the sum over its w
 
 Words are cut at white space and begin with the vocabulary's word mark.  The piece
 scores follow Zipf's law over the vocabulary's order.  That is the order of merges, with
-single characters last, so it reflects frequency only roughly.  A character without a piece counts as its UTF-8 bytes.  NULL and empty texts have
-no tokens.
+single characters last, so it reflects frequency only roughly.  A character without a
+piece counts as its UTF-8 bytes.  NULL and empty texts have no tokens.  Repeated rows are
+counted each on their own, and a text may have any length.
 """
 
 from __future__ import annotations

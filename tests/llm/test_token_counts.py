@@ -31,3 +31,8 @@ def test_texts(spark, pieces):
     docs = spark.createDataFrame([(1, text), (2, None), (2, ""), (None, text)], "doc_id long, text string")
     counts = docs.select("doc_id", token_counts.token_count(F.col("text"), pieces).alias("n")).collect()
     assert [r.n for r in counts] == [sum(parts), 0, 0, sum(parts)]
+
+
+def test_empty_table(spark, pieces):
+    docs = spark.createDataFrame([], "text string")
+    assert docs.select(token_counts.token_count(F.col("text"), pieces)).count() == 0
