@@ -241,7 +241,10 @@ def meet_codes(asked: DataFrame, index: DataFrame, coder: Coder, bits: int, flip
 def search_index(rows: DataFrame, asked: DataFrame, coder: Coder, k: int, n: int) -> tuple[DataFrame, DataFrame]:
     """Neighbours (``FOUND``) of the queries that the index can answer, and the queries that are left."""
     bits = max(KEY_BITS, n.bit_length())
-    index = materialize(rows.mapInPandas(_keyed(coder, bits, None), KEYED), "substrings")
+    # Of equal vectors only those with the smallest ids can be among the nearest.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    indexed = rows.withColumn("copy", copy).filter(F.col("copy") <= k + 1).select("vec_id", "vector")
+    index = materialize(indexed.mapInPandas(_keyed(coder, bits, None), KEYED), "substrings")
     crowded = materialize(index.groupBy("key").count().filter(F.col("count") > KEY_ROWS).select("key"), "crowded")
     index = index.join(crowded, "key", "left_anti")
     done = asked.sparkSession.createDataFrame([], FOUND)
