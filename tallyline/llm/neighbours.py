@@ -49,7 +49,7 @@ HELD = 0.97
 
 # A substring has at least so many bits, and more in a large table.
 KEY_BITS = 16
-KEY_ROWS = 1000
+KEY_ROWS = 100
 MOST_FLIPS = 1
 
 QUERY_GROUP = 16_384
