@@ -71,7 +71,7 @@ def test_keys_find_every_code_within_their_radius():
 
 def test_clusters_are_found_through_the_index(spark, monkeypatch):
     rng = np.random.default_rng(3)
-    x = np.repeat(rng.normal(size=(200, 64)), 60, axis=0) + 0.1 * rng.normal(size=(12_000, 64))
+    x = np.repeat(rng.normal(size=(300, 64)), 40, axis=0) + 0.1 * rng.normal(size=(12_000, 64))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     x[6000:6100] = x[6000]  # copies, too few to crowd a key
     table = spark.createDataFrame(list(zip(range(len(x)), x.tolist())), "vec_id long, embedding array<double>")
