@@ -106,8 +106,9 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     payloads = materialize(rows.groupBy("page", "page_id", "digest", "size").agg(F.count(F.lit(1)).alias("n")), "payloads")
     large = payloads.filter((F.col("size") >= REVISIT_BYTES) & F.col("page_id").isNotNull())
     stored = large.groupBy("digest").agg(F.max("page_id").alias("stored_by"), F.sum("n").alias("n")).filter("n > 1").drop("n")
+    stored = materialize(stored, "repeated-payloads")
     # Only pages that came more than once are shuffled, to number their copies.
-    repeated = payloads.filter("n > 1").select("page", "digest")
+    repeated = materialize(payloads.filter("n > 1").select("page", "digest"), "repeated-pages")
     copy = F.row_number().over(Window.partitionBy("page", "digest").orderBy("url"))
     rows = rows.join(repeated, ["page", "digest"], "left_anti").withColumn("copy", F.lit(1)).unionByName(
         rows.join(repeated, ["page", "digest"], "left_semi").withColumn("copy", copy)
