@@ -19,6 +19,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -58,8 +59,9 @@ def count_pieces(docs: DataFrame, vocabulary: bytes) -> DataFrame:
         totals, words = np.zeros(model.get_piece_size(), "int64"), Counter()
 
         def divide_words() -> None:
-            for ids, n in zip(model.encode(list(words), num_threads=1), words.values()):
-                np.add.at(totals, ids, n)
+            pieces = model.encode(list(words), num_threads=1)
+            times = np.repeat(np.fromiter(words.values(), "int64"), np.fromiter(map(len, pieces), "int64"))
+            np.add.at(totals, np.fromiter(chain.from_iterable(pieces), "int64"), times)
             words.clear()
 
         for batch in batches:
