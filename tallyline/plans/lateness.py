@@ -232,8 +232,10 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     latest = lines.groupBy("file").agg(F.max("ingested_at").alias("ingested_at"))
     kept = lines.join(latest, ["file", "ingested_at"], "left_semi")
     # Copies are equal in every column, so a distinct over the whole row keeps
-    # one of each and stays a hash aggregate.
-    return kept.select("file", "ingested_at", "line_no", "line").distinct()
+    # one of each and stays a hash aggregate.  Rows are dealt out first: next to nothing
+    # is a copy, so a task that reads many rows would hold all of them.
+    rows = kept.select("file", "ingested_at", "line_no", "line")
+    return rows.repartition("file", "ingested_at", "line_no").distinct()
 
 
 def report_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,3 +46,10 @@ def test_grouped_reports_shuffle_aggregates_not_lines(spark, tables_dir):
 def test_text_is_scanned_once(spark, workdir):
     plan = plan_text(scan_text_lines(spark, workdir), "simple")
     assert plan.count("FileScan") == 1
+
+
+def test_latest_deliveries_are_dealt_out_before_copies_are_dropped(spark, tables_dir):
+    plan = plan_text(lateness.latest_deliveries(spark.read.parquet(f"{tables_dir}/late_lines.parquet")), "simple")
+    above, below = plan.split("REPARTITION_BY_COL")
+    assert above.count("HashAggregate(keys=[file") == 2 and "Exchange hashpartitioning(file" in above.splitlines()[-1]
+    assert "line#" not in "".join(row for row in below.splitlines() if "HashAggregate" in row)
