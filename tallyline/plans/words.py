@@ -81,14 +81,20 @@ def file_keywords(spark: SparkSession, tables_dir: str, most: int = 10) -> DataF
     """
     lines = read_table(spark, tables_dir, "text_lines")
     files = lines.agg(F.count_distinct("file")).first()[0]
+    # Well-compressed tables give a task very many lines; dealt out, each task counts fewer words.
+    lines = lines.select("file", "line_no", "line").repartition("file", "line_no")
     words = tokenize_words(lines, "line", keep=["file"]).groupBy("file", "word").agg(F.count(F.lit(1)).alias("n"))
     words = materialize(words, "file-words")
     spread = materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")), "word-files")
     scored = words.join(spread, "word").withColumn("score", F.col("n") * F.log(F.lit(files) / F.col("n_files")))
     # Words share a rank as long as each score lies within rounding errors of the one above it.
     file = Window.partitionBy("file")
-    higher = F.lag("score").over(file.orderBy(F.desc("score")))
+    falling = file.orderBy(F.desc("score"))
+    higher = F.lag("score").over(falling)
     lower = F.coalesce(higher - F.col("score") > EQUAL_SCORES * higher, F.lit(False)).cast("int")
-    ranked = scored.withColumn("lower", lower).withColumn("rank", F.sum("lower").over(file.orderBy(F.desc("score"))))
+    ranked = scored.withColumn("lower", lower).withColumn("place", F.row_number().over(falling))
+    ranked = ranked.withColumn("rank", F.max(F.when(F.col("lower") == 1, F.col("place")).otherwise(1)).over(falling))
+    # A rank is the place of its first word; only ranks that begin early enough are sorted again.
+    ranked = ranked.filter(F.col("rank") <= most)
     ranked = ranked.withColumn("pos", F.row_number().over(file.orderBy("rank", "word"))).filter(F.col("pos") <= most)
     return ranked.select("file", F.col("pos").cast("bigint"), "word", "n", "n_files", "score")

@@ -53,3 +53,8 @@ def test_latest_deliveries_are_dealt_out_before_copies_are_dropped(spark, tables
     above, below = plan.split("REPARTITION_BY_COL")
     assert above.count("HashAggregate(keys=[file") == 2 and "Exchange hashpartitioning(file" in above.splitlines()[-1]
     assert "line#" not in "".join(row for row in below.splitlines() if "HashAggregate" in row)
+
+
+def test_keywords_sort_only_the_first_ranks_again(spark, tables_dir):
+    plan = plan_text(words.file_keywords(spark, tables_dir), "simple")
+    assert "(rank#" in plan and "<= 10)" in plan.split("(rank#")[-1]
