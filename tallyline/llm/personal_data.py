@@ -4,8 +4,8 @@ Patterns with a check of their own (``email``, ``ip``, ``card``, ``phone``) alwa
 count.  Beside them, broad generators propose further spans, such as numbers
 with unusual separators, which may overlap.  Proposals that break a rule of their
 kind, such as the check digit, are ruled out.  Gradient-boosted trees score the others
-from their format and the words before them.  The trees learn from a bounded sample
-of the texts themselves: hits of the fixed patterns, rewritten in formats that these
+from their format and the words before them.  The trees learn from all of the texts
+themselves: hits of the fixed patterns, rewritten in formats that these
 patterns miss, are the positive examples.  The negative ones are ruled-out proposals and
 hits rewritten as what else keeps the rules, such as invoice numbers and lists of scores.
 For each kind the score threshold is calibrated on held-out examples, and a kind that
@@ -75,12 +75,13 @@ CUES = {
 }
 CUE_CHARS = 30
 
-TRAINING_SPANS = 20_000
 TREES = 10
 DEPTH = 4
 # Held-out precision that a threshold must reach, and the examples it must rest on.
 MIN_PRECISION = 0.98
 MIN_EXAMPLES = 30
+# Scores count in steps of this many decimals, so that few rows tell how all examples scored.
+SCORE_DECIMALS = 4
 
 _HAS_ANY = re.compile(r"[0-9@]|[\[(]at[\])]")
 _DIGITS = re.compile(r"[0-9]+")
@@ -233,12 +234,16 @@ def _candidates(texts: pd.Series) -> pd.Series:
 
 
 def calibrate(examples: pd.DataFrame) -> dict[int, float]:
-    """Per kind the lowest score above which held-out examples are positive nearly always."""
+    """Per kind the lowest score above which held-out examples are positive nearly always.
+
+    A row stands for ``n`` examples (one if there is no such column), ``certain`` of them positive.
+    """
     thresholds = {}
+    examples = examples.assign(n=examples.get("n", 1))
     for kind, rows in examples.sort_values("score", ascending=False).groupby("kind"):
-        precision = rows["certain"].cumsum() / np.arange(1, len(rows) + 1)
+        n = rows["n"].cumsum()
         last_of_score = rows["score"].ne(rows["score"].shift(-1))
-        good = rows["score"][(precision >= MIN_PRECISION) & last_of_score & (np.arange(1, len(rows) + 1) >= MIN_EXAMPLES)]
+        good = rows["score"][(rows["certain"].cumsum() / n >= MIN_PRECISION) & last_of_score & (n >= MIN_EXAMPLES)]
         if len(good):
             thresholds[int(kind)] = float(good.iloc[-1])
     return thresholds
@@ -252,19 +257,20 @@ def accept_proposals(spans: DataFrame) -> DataFrame:
     known = spans.filter("certain OR NOT possible").withColumn("features", F.coalesce("rewritten", "features"))
     others = spans.filter("look_alike IS NOT NULL").withColumns({"features": F.col("look_alike"), "certain": F.lit(False)})
     known = known.unionByName(others)
-    n = known.count()
-    order = F.xxhash64("row_no", "kind", "start")
-    examples = known.filter(F.pmod(order, F.lit(n)) < TRAINING_SPANS) if n > TRAINING_SPANS else known
-    examples = materialize(examples.select(
-        "kind", F.col("certain").cast("int").alias("certain"), array_to_vector("features").alias("features"), (F.pmod(order, F.lit(3)) == 0).alias("held")
-    ), "examples")
+    held = F.pmod(F.xxhash64("row_no", "kind", "start"), F.lit(3)) == 0
+    # Many examples have the same features; each such group is one row with its size as weight.
+    groups = known.groupBy("kind", F.col("certain").cast("int").alias("certain"), "features", held.alias("held")).agg(F.count(F.lit(1)).alias("n"))
+    # Sorted, so that a rerun grows the same trees.
+    groups = groups.sortWithinPartitions("kind", "certain", "held", "features")
+    examples = materialize(groups.withColumn("features", array_to_vector("features")), "examples")
     nothing = spans.select("row_no", "kind", "start", "end").limit(0)
     training = examples.filter("NOT held")
     if training.select("certain").distinct().count() < 2:
         return nothing
-    trees = GBTClassifier(labelCol="certain", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(training)
-    score = vector_to_array("probability")[1].alias("score")
-    thresholds = calibrate(trees.transform(examples.filter("held")).select("kind", "certain", score).toPandas())
+    trees = GBTClassifier(labelCol="certain", weightCol="n", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(training)
+    score = F.round(vector_to_array("probability")[1], SCORE_DECIMALS).alias("score")
+    scored = trees.transform(examples.filter("held")).groupBy("kind", score)
+    thresholds = calibrate(scored.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("certain")).alias("certain")).toPandas())
     if not thresholds:
         return nothing
     least = F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair])[F.col("kind")]

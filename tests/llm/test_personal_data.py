@@ -117,6 +117,23 @@ def test_other_numbers_are_left_alone(spark):
     assert len(marked) <= 0.02 * len(others), [others[i - len(texts)] for i in marked[:5]]
 
 
+def test_rare_kind_is_learned_among_many_spans_of_another(spark):
+    rng = random.Random(5)
+    texts = [" and ".join(".".join(str(rng.randint(0, 255)) for _ in range(4)) for _ in range(100)) for _ in range(1000)]
+    for _ in range(300):
+        digits = "".join(rng.choices("123456789", k=15))
+        texts.append("pay with " + next(digits + c for c in "0123456789" if pii.passes_luhn(digits + c)) + " now")
+    texts.append("pay with 4111.1111.1111.1111 now")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert pii.scan_personal_data(docs).filter(f"doc_id = {len(texts) - 1}").first().spans == "card:9:28"
+
+
+def test_thresholds_count_all_examples_of_a_row():
+    rows = pd.DataFrame({"kind": 0, "certain": [40, 1, 0], "n": [40, 1, 50], "score": [0.9, 0.8, 0.1]})
+    assert pii.calibrate(rows) == {0: 0.8}
+    assert pii.calibrate(rows.assign(n=[41, 1, 50])) == {}
+
+
 def test_thresholds_need_reliable_scores():
     mixed = pd.DataFrame({"kind": 0, "certain": [1, 0] * 50, "score": 0.9})
     clear = pd.DataFrame({"kind": 1, "certain": [1] * 50 + [0] * 50, "score": [0.8] * 50 + [0.1] * 50})
