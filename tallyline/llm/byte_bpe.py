@@ -41,7 +41,8 @@ REMEMBERED_CHARS = 40
 # Stretches that no match crosses: a word's letters (always a match's end), or anything
 # else up to the next white space, each with the white space (Unicode) before it.
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-STRETCHES = re.compile(rf"[{_WHITE}]*[^\W\d_]+|[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+# Most are words after one space or none, which the first part finds sooner.
+STRETCHES = re.compile(rf" ?[^\W\d_]+|[{_WHITE}]*[^\W\d_]+|[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
 IDS = np.dtype("<u4")
 

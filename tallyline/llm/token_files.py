@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from operator import or_
@@ -42,6 +43,13 @@ FILTERED_IDS = 100
 # Encoded stretches of text remembered by a worker.
 REMEMBERED = 600_000
 
+# Words that the split pattern never divides, with the space before them.
+LATIN_WORD = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ʯ]+")
+
+# Byte-level vocabularies write each byte as a visible character: itself, or one from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in _VISIBLE)}
+
 # The dictionary is trained on about this many documents, drawn by row
 # whatever their ids, and never on more than twice as many; of each, on the first characters.
 SAMPLE_DOCUMENTS = 1000
@@ -54,29 +62,35 @@ BLOCKS = (
 )
 
 
-class TextEncoder:
-    """Encodes with a tokenizer file's content, remembering short stretches of text."""
+class TextEncoder(dict):
+    """Encodes with a tokenizer file's content; holds the ids of short stretches of text once they are met."""
 
     def __init__(self, tokenizer_file: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_file)
-        self.known: dict[str, bytes] = {}
+        self.model_ids = self.tokenizer.model.tokenize
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.keeps_words = self.tokenizer.normalizer is None and not any(map(LATIN_WORD.fullmatch, added))
+
+    def __missing__(self, stretch: str) -> bytes:
+        if self.keeps_words and LATIN_WORD.fullmatch(stretch):  # nothing to split, so the model can take it as it is
+            word = stretch.replace(" ", "Ġ") if stretch.isascii() else stretch.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            found = [token.id for token in self.model_ids(word)]
+        else:
+            found = self.tokenizer.encode(stretch, add_special_tokens=False).ids
+        ids = pack(f"<{len(found)}I", *found)
+        if len(stretch) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[stretch] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``; no token spans two of its stretches."""
-        stretches = STRETCHES.findall(text)
-        ids = list(map(self.known.get, stretches))
-        if None in ids:
-            new = list({s for s, known in zip(stretches, ids) if known is None})
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            found = {s: pack(f"<{len(e.ids)}I", *e.ids) for s, e in zip(new, found)}
-            ids = [found[s] if known is None else known for s, known in zip(stretches, ids)]
-            if len(self.known) + len(found) > REMEMBERED:
-                self.known.clear()
-            self.known.update((s, i) for s, i in found.items() if len(s) <= REMEMBERED_CHARS)
-        return b"".join(ids)
+        return b"".join(map(self.__getitem__, STRETCHES.findall(text)))
 
 
 @lru_cache(maxsize=2)
